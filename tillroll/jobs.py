@@ -324,3 +324,30 @@ def direct_dim_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def direct_fact(spark: SparkSession, folder: str) -> DataFrame:
     return direct.build(sheet_rows(spark, folder), DEFAULT_LOADED_AT)["f_transactions"]
+
+
+# Workbooks
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources import workbook
+
+    return workbook.ingest(workbook_files(spark, folder), DEFAULT_LOADED_AT)
+
+
+def workbook_ingest_typed(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources import workbook
+
+    return workbook.ingest_typed(workbook_files(spark, folder), DEFAULT_LOADED_AT)
+
+
+def workbook_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.sources import workbook
+
+    return workbook.profile(workbook_files(spark, folder))
+
+
+def direct_vs_sql_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from tillroll.plans.compare import direct_vs_sql_revenue as compare
+
+    return compare(workbook_files(spark, folder), DEFAULT_LOADED_AT)

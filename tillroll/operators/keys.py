@@ -22,7 +22,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
+from tillroll.session import checkpoint_partitions
 
 _POSITION_BITS = 33
 
@@ -30,7 +30,7 @@ _POSITION_BITS = 33
 def assign_keys(df: DataFrame, order: list[Column | str], name: str, dtype: str = "int") -> DataFrame:
     """Add column ``name`` numbering rows 1..n, dense, ascending by ``order``."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
+    ranged = checkpoint_partitions(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
     parts = ranged.rdd.getNumPartitions()
     counts = dict(
         ranged.groupBy(F.spark_partition_id().alias("p")).count().select("p", "count").collect()

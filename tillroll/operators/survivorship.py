@@ -19,7 +19,18 @@ def top_one(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
 
 
 def deduplicate(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Keep the row with the least ``order`` tuple per key; NULL keys compare equal."""
+    """Keep the row with the least ``order`` tuple per key; NULL keys compare equal.
+
+    When every other column belongs to the order, copies differ only in those
+    columns and the survivor is ``min(struct(order))`` per key: a plain
+    aggregate with partial aggregation before the shuffle, cheaper than a
+    sorted window over the wide key.
+    """
+    if set(df.columns) == set(keys) | set(order):
+        survivor = F.min(F.struct(*order)).alias("_survivor")
+        return df.groupBy(*keys).agg(survivor).select(
+            *[F.col(c) if c in keys else F.col(f"_survivor.{c}").alias(c) for c in df.columns]
+        )
     return top_one(df, keys, [F.col(c).asc_nulls_last() for c in order])
 
 

@@ -92,3 +92,16 @@ def build(sheet_rows: DataFrame, loaded_at: dt.datetime) -> dict[str, DataFrame]
         "d_products": products,
         "f_transactions": f_transactions(rows, products),
     }
+
+
+def export(sheet_rows: DataFrame, exports, loaded_at: dt.datetime) -> DataFrame:
+    """Build the four direct tables (clean rows once) and write them as Snappy Parquet.
+
+    Returns (table_name, rows) per table plus ``source`` counting every input row.
+    """
+    built = build(sheet_rows, loaded_at)
+    out = exports.publish({("direct", n): df for n, df in built.items()})
+    source = sheet_rows.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        F.lit("source").alias("table_name"), "rows"
+    )
+    return out.select("table_name", "rows").unionByName(source)

@@ -152,3 +152,39 @@ def quarantine_rejects(raw: DataFrame, store: TableStore) -> DataFrame:
     """Write every raw row that cannot enter staging, with its reason, to the quarantine table."""
     store.publish({("staging", QUARANTINE_TABLE): staging_plan.staging_rejects(raw)})
     return store.read("staging", QUARANTINE_TABLE)
+
+
+def land_raw(files: DataFrame, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
+    """Decode every sheet of every workbook and publish the result as the whole raw layer table.
+
+    The table is replaced, never appended to; returns the published table read back.
+    """
+    from tillroll.sources import workbook
+
+    store.publish({("raw", RAW_TABLE): workbook.ingest(files, loaded_at)})
+    return store.read("raw", RAW_TABLE, schemas.RAW)
+
+
+def land_raw_folder(spark, folder: str, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
+    """Land all ``.xlsx`` files of a folder; fails before any write when the folder is missing."""
+    from tillroll.sources.layers import SourceMissing, path_exists
+
+    if not path_exists(spark, folder):
+        raise SourceMissing(f"source folder {folder} does not exist")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    return land_raw(files, store, loaded_at)
+
+
+def warehouse_run(
+    files: DataFrame, store: TableStore, exports: TableStore, loaded_at: dt.datetime, strict: bool = True
+) -> DataFrame:
+    """Profile the delivered workbooks, land them as raw rows, then build, validate, publish and export.
+
+    The profile is published as its own report first; it gates nothing.
+    Returns the (layer, table_name, rows) of the warehouse build.
+    """
+    from tillroll.sources import workbook
+
+    store.publish({("profile", "workbook_profile"): workbook.profile(files)})
+    raw = land_raw(files, store, loaded_at)
+    return warehouse_build(raw, store, exports, loaded_at, strict=strict)

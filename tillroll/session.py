@@ -8,6 +8,7 @@ broadcasts after measuring them at run time.
 
 from __future__ import annotations
 
+import uuid
 import warnings
 
 from pyspark import StorageLevel
@@ -37,23 +38,49 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    folder = checkpoint_dir(spark)
+    if folder and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing into the cluster's shared checkpoint folder.
+    """Compute a plan once and cut its lineage, as a Parquet table in the shared checkpoint folder.
 
-    Used where a plan must not be evaluated twice with different results (range
-    bounds are sampled) or where many actions would otherwise rerun it.
+    Used where many actions would otherwise rerun a plan (staging feeds every
+    normalized table). The table is columnar, so later readers prune columns
+    and push filters into the scan, and it lives on the cluster's shared file
+    system, so a lost executor costs nothing.
 
-    Without a checkpoint folder the result is persisted (memory, then disk) and
-    counted once instead; that keeps one evaluation per run but not across a
-    lost executor, so clusters should always name ``spark.checkpoint.dir``.
+    Without a checkpoint folder the result is persisted (memory, then disk)
+    instead; that keeps one evaluation per run but not across a lost executor,
+    so clusters should always name ``spark.checkpoint.dir``.
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
+    folder = _shared_folder(spark)
     if not folder:
         warnings.warn("spark.checkpoint.dir is not set; persisting instead of checkpointing", stacklevel=2)
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         kept.count()
         return kept
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/tillroll-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint_partitions(df: DataFrame) -> DataFrame:
+    """Checkpoint keeping the exact partitions and row order within them.
+
+    The plan is persisted first so the checkpoint write does not compute it a
+    second time.
+    """
+    spark = df.sparkSession
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not _shared_folder(spark):
+        warnings.warn("spark.checkpoint.dir is not set; persisting instead of checkpointing", stacklevel=2)
+        kept.count()
+        return kept
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
