@@ -118,3 +118,32 @@ class TableStore:
             [(layer, table, int(n)) for layer, table, _, n in entries],
             "layer string, table_name string, rows bigint",
         )
+
+    def publish_partitions(
+        self, layer: str, table: str, df: DataFrame, column: str, run_id: str | None = None
+    ) -> DataFrame:
+        """Write ``df`` partitioned by ``column`` and commit each written partition as the current one.
+
+        Partitions absent from ``df`` keep their earlier version, so a merge
+        rewrites only what it touched. Returns (partition, rows).
+        """
+        run_id = run_id or new_run_id()
+        base = f"{self.root}/{layer}/{table}/run={run_id}"
+        counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
+        df.write.mode("errorifexists").partitionBy(column).parquet(base)
+        entries = [(layer, f"{table}/{column}={r[column]}", f"{base}/{column}={r[column]}", r.rows) for r in counts]
+        if entries:
+            self.commit(run_id, entries)
+        return self.spark.createDataFrame([(str(r[column]), int(r.rows)) for r in counts], "partition string, rows bigint")
+
+    def read_partitioned(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
+        """All current partitions of a partitioned table (without the partition column)."""
+        rows = (
+            self.current()
+            .where((F.col("layer") == layer) & F.col("table_name").startswith(f"{table}/"))
+            .select("path")
+            .collect()
+        )
+        if not rows:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[r.path for r in rows])
