@@ -88,9 +88,39 @@ def keep_since(df: DataFrame, col: str, floor: dt.datetime = DATE_FLOOR) -> Data
     return df.where(F.col(col) >= F.lit(floor).cast(schemas.NTZ))
 
 
+def filter_evaluated(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns as computed by ``df``'s projection, without recomputing them.
+
+    Catalyst normally pushes a filter below the projection that defines its
+    columns and inlines their expressions, so every guarded parse would run
+    once in the filter and again in the projection. Referencing a
+    nondeterministic column (the partition id, which is free) keeps the filter
+    above the projection, so each value is parsed exactly once per row.
+    """
+    marked = df.withColumn("_partition", F.spark_partition_id())
+    return marked.where(condition & (F.col("_partition") >= 0)).drop("_partition")
+
+
+def staging_condition(floor: dt.datetime = DATE_FLOOR) -> Column:
+    """Every business value present, quantity and price above zero, dated at or after the floor.
+
+    Comparisons with NULL are not true, so the numeric and time columns need
+    no separate NULL test.
+    """
+    present = F.lit(True)
+    for c in ("invoice_no", "stock_code", "product_description", "customer_id", "country"):
+        present = present & F.col(c).isNotNull()
+    return (
+        present
+        & (F.col("quantity") > 0)
+        & (F.col("unit_price") > 0)
+        & (F.col("invoice_ts") >= F.lit(floor).cast(schemas.NTZ))
+    )
+
+
 def staging_filters(df: DataFrame) -> DataFrame:
     """Complete, positive, dated-2000-or-later business values."""
-    return keep_since(keep_positive(require_columns(df, schemas.BUSINESS), ["quantity", "unit_price"]), "invoice_ts")
+    return filter_evaluated(df, staging_condition())
 
 
 def line_amount(qty: Column | str, price: Column | str) -> Column:
@@ -139,4 +169,4 @@ def reject_reason(typed: dict[str, Column]) -> Column:
 def rejects(raw: DataFrame) -> DataFrame:
     """Raw rows, unchanged, that break a staging rule, with the first rule broken."""
     reason = reject_reason(_typed_columns(raw))
-    return raw.select(*schemas.RAW.fieldNames(), reason.alias("reason")).where(F.col("reason").isNotNull())
+    return filter_evaluated(raw.select(*schemas.RAW.fieldNames(), reason.alias("reason")), F.col("reason").isNotNull())

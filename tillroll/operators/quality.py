@@ -48,14 +48,14 @@ def check_rows(df: DataFrame, table: str, predicates: dict[str, Column]) -> Data
     return _report(df, table, [(n, "check", ~p) for n, p in predicates.items()])
 
 
-def _duplicate_rows(df: DataFrame, cols: list[str]) -> Column:
+def _duplicate_rows() -> Column:
     return F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint")
 
 
 def check_unique(df: DataFrame, table: str, cols: list[str], name: str | None = None) -> DataFrame:
     """Rows whose full key occurs more than once; rows with a NULL key column are skipped."""
     keyed = df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return keyed.agg(_duplicate_rows(keyed, cols).alias("violations")).select(
+    return keyed.agg(_duplicate_rows().alias("violations")).select(
         F.lit(table).alias("table_name"),
         F.lit(name or ",".join(cols)).alias("constraint_name"),
         F.lit("unique").alias("kind"),
@@ -89,11 +89,17 @@ def check_foreign_key(
     parent_cols: list[str] | None = None,
     name: str | None = None,
 ) -> DataFrame:
-    """Child rows with a non-NULL key that no parent row has."""
+    """Child rows with a non-NULL key that no parent row has.
+
+    Child keys are counted first (partial aggregation on the map side), so a
+    key that holds a large share of the child rows reaches the anti-join as a
+    single row instead of a hot partition.
+    """
     parent_cols = parent_cols or cols
     keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).distinct()
-    orphans = child.select(*cols).dropna(subset=cols).join(keys, cols, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+    child_keys = child.select(*cols).dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = child_keys.join(keys, cols, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"),
         F.lit(name or ",".join(cols)).alias("constraint_name"),
         F.lit("foreign_key").alias("kind"),

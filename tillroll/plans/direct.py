@@ -26,9 +26,7 @@ def clean(sheet_rows: DataFrame) -> DataFrame:
     typed = sheet_rows.withColumns(
         {"invoice_ts": F.col("invoice_ts").cast(schemas.NTZ), "_loaded_at": F.col("_loaded_at").cast(schemas.NTZ)}
     )
-    filtered = keep_since(
-        keep_positive(require_columns(typed, schemas.BUSINESS), ["quantity", "unit_price"]), "invoice_ts"
-    )
+    filtered = keep_since(keep_positive(require_columns(typed, schemas.BUSINESS), ["quantity", "unit_price"]), "invoice_ts")
     survivors = deduplicate(filtered, schemas.BUSINESS, schemas.SURVIVOR_ORDER)
     return schemas.conform(survivors, schemas.DIRECT_STAGING)
 

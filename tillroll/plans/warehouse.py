@@ -45,65 +45,137 @@ def staging_specs() -> list[quality.TableSpec]:
     ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read from few files over all task slots before CPU-heavy typing.
+
+    Large inputs arrive as many files and already scan in parallel; this only
+    adds a round-robin shuffle when the scan has fewer partitions than slots.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+# Tables whose dense keys were assigned over a checkpoint, so they are stored already.
+KEYED_TABLES = frozenset(["countries", "products", "invoice_lines"])
+
+
+def _materialize_unkeyed(layer: str, name: str, df: DataFrame) -> DataFrame:
+    return df if name in KEYED_TABLES else materialize(df)
+
+
 class Warehouse:
-    """Lazily built layers of one run over one raw input."""
+    """Lazily built layers of one run over one raw input.
+
+    Each table is built on first use and passed through ``sink`` once, which
+    persists it and returns the stored copy (by default a Parquet table in the
+    checkpoint folder), so no table is computed twice and tables a caller never
+    touches are never computed.
+    """
 
-    def __init__(self, raw: DataFrame, loaded_at: dt.datetime, strict: bool = False):
+    def __init__(self, raw: DataFrame, loaded_at: dt.datetime, strict: bool = False, sink=None):
         self.raw = raw
         self.loaded_at = loaded_at
         self.strict = strict
+        self._sink = sink or _materialize_unkeyed
 
     @cached_property
     def staging(self) -> DataFrame:
         if self.strict:
             staging_plan.enforce_strict(self.raw)
-        return materialize(staging_plan.staging_clean(self.raw))
+        return self._sink("staging", STAGING_TABLE, staging_plan.staging_clean(spread(self.raw)))
+
+    @cached_property
+    def countries(self) -> DataFrame:
+        return self._sink("ods", "countries", ods_plan.countries(self.staging))
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._sink("ods", "customers", ods_plan.customers(self.staging, self.countries))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._sink("ods", "products", ods_plan.products(self.staging))
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        return self._sink("ods", "invoices", ods_plan.invoices(self.staging))
 
     @cached_property
-    def ods(self) -> dict[str, DataFrame]:
-        s = self.staging
-        countries = ods_plan.countries(s)
-        products = ods_plan.products(s)
-        return {
-            "countries": countries,
-            "customers": materialize(ods_plan.customers(s, countries)),
-            "products": products,
-            "invoices": materialize(ods_plan.invoices(s)),
-            "invoice_lines": ods_plan.invoice_lines(s, products),
-        }
+    def invoice_lines(self) -> DataFrame:
+        return self._sink("ods", "invoice_lines", ods_plan.invoice_lines(self.staging, self.products))
 
     @cached_property
-    def marts(self) -> dict[str, DataFrame]:
-        built = marts_plan.build(self.ods, self.loaded_at)
-        built["d_dates"] = materialize(built["d_dates"])
-        built["d_customers"] = materialize(built["d_customers"])
-        built["f_transactions"] = materialize(built["f_transactions"])
-        return built
+    def d_dates(self) -> DataFrame:
+        return self._sink("marts", "d_dates", marts_plan.d_dates(self.invoices, self.loaded_at))
+
+    @cached_property
+    def d_customers(self) -> DataFrame:
+        return self._sink("marts", "d_customers", marts_plan.d_customers(self.customers, self.countries, self.invoices))
+
+    @cached_property
+    def d_products(self) -> DataFrame:
+        return marts_plan.d_products(self.products)
+
+    @cached_property
+    def f_transactions(self) -> DataFrame:
+        return self._sink("marts", "f_transactions", marts_plan.f_transactions(self.invoice_lines, self.invoices))
+
+    @property
+    def ods(self) -> "_Lazy":
+        return _Lazy(self, ["countries", "customers", "products", "invoices", "invoice_lines"])
+
+    @property
+    def marts(self) -> "_Lazy":
+        return _Lazy(self, ["d_dates", "d_customers", "d_products", "f_transactions"])
 
     def fact(self) -> DataFrame:
-        return self.marts["f_transactions"]
+        return self.f_transactions
 
     def dates(self) -> DataFrame:
-        return self.marts["d_dates"]
+        return self.d_dates
 
     def constraint_report(self) -> DataFrame:
         """Violation counts of every declared constraint of staging, ODS and marts."""
-        tables = {STAGING_TABLE: self.staging, **self.ods, **self.marts}
+        tables = {STAGING_TABLE: self.staging, **dict(self.ods.items()), **dict(self.marts.items())}
         specs = staging_specs() + ods_plan.specs() + marts_plan.specs()
         return quality.validate(tables, specs)
 
 
+class _Lazy:
+    """Read-only mapping view of some of a warehouse's tables, built on access."""
+
+    def __init__(self, wh: Warehouse, names: list[str]):
+        self._wh, self._names = wh, names
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        return getattr(self._wh, name)
+
+    def keys(self):
+        return list(self._names)
+
+    def items(self):
+        return [(n, self[n]) for n in self._names]
+
+    def __iter__(self):
+        return iter(self._names)
+
+    def __len__(self):
+        return len(self._names)
+
+
 def ods_build(raw: DataFrame, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Build, validate and publish the five normalized tables together."""
     wh = Warehouse(raw, loaded_at)
-    quality.enforce(quality.validate(wh.ods, ods_plan.specs()))
+    quality.enforce(quality.validate(dict(wh.ods.items()), ods_plan.specs()))
     out = store.publish({("ods", n): df for n, df in wh.ods.items()})
     return out.select("table_name", "rows")
 
 
-def marts_build(ods: dict[str, DataFrame], store: TableStore, loaded_at: dt.datetime) -> DataFrame:
+def marts_build(ods, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Build, validate and publish the four marts together from a normalized layer."""
-    built = marts_plan.build(ods, loaded_at)
+    built = marts_plan.build(dict(ods.items()), loaded_at)
     built = {n: materialize(df) for n, df in built.items()}
     quality.enforce(quality.validate(built, marts_plan.specs()))
     out = store.publish({("marts", n): df for n, df in built.items()})
@@ -112,7 +184,7 @@ def marts_build(ods: dict[str, DataFrame], store: TableStore, loaded_at: dt.date
 
 def export_marts(marts: dict[str, DataFrame], exports: TableStore, run_id: str | None = None) -> DataFrame:
     """Write the four marts as Snappy Parquet, one folder per table, in their declared types."""
-    out = exports.publish({("marts", n): df for n, df in marts.items()}, run_id)
+    out = exports.publish({("marts", n): df for n, df in dict(marts.items()).items()}, run_id)
     return out.select("table_name", "rows")
 
 
@@ -126,18 +198,45 @@ def warehouse_build(
 ) -> DataFrame:
     """Stage strictly, build ODS and marts, validate everything, then publish and export.
 
-    Returns (layer, table_name, rows) for the eleven published tables.
-    Any failure happens before the first write, so earlier output survives.
+    Every table is written once into this run's version folders, and later
+    layers are built from those stored copies. Constraints are checked on the
+    stored copies and only then is the run committed, so a failure publishes
+    nothing and earlier output stays current. Returns (layer, table_name,
+    rows) for the eleven published tables.
     """
-    wh = Warehouse(raw, loaded_at, strict=strict)
-    quality.enforce(wh.constraint_report())
     run_id = run_id or new_run_id()
-    tables = {("raw", RAW_TABLE): raw, ("staging", STAGING_TABLE): wh.staging}
-    tables.update({("ods", n): df for n, df in wh.ods.items()})
-    tables.update({("marts", n): df for n, df in wh.marts.items()})
-    published = store.publish(tables, run_id)
-    export_marts(wh.marts, exports, run_id)
-    return published
+    written: dict[tuple[str, str], str] = {}
+
+    def sink(layer: str, name: str, df: DataFrame) -> DataFrame:
+        written[(layer, name)] = store.write(run_id, layer, name, df)
+        return df.sparkSession.read.schema(df.schema).parquet(written[(layer, name)])
+
+    wh = Warehouse(raw, loaded_at, strict=strict, sink=sink)
+    sink("raw", RAW_TABLE, raw)
+    report = wh.constraint_report()
+    sink("marts", "d_products", wh.d_products)
+    quality.enforce(report)
+    counts = _row_counts(raw.sparkSession, written)
+    store.commit(run_id, [(layer, name, path, counts[(layer, name)]) for (layer, name), path in written.items()])
+    export_marts(dict(wh.marts.items()), exports, run_id)
+    return raw.sparkSession.createDataFrame(
+        [(layer, name, counts[(layer, name)]) for (layer, name) in written],
+        "layer string, table_name string, rows bigint",
+    )
+
+
+def _row_counts(spark, written: dict[tuple[str, str], str]) -> dict[tuple[str, str], int]:
+    """Row counts of stored tables, all in one job."""
+    from functools import reduce
+
+    parts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows"
+        )
+        for (layer, name), path in written.items()
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b), parts).collect()
+    return {(r.layer, r.table_name): int(r.rows) for r in rows}
 
 
 def staging_build(raw: DataFrame, store: TableStore, strict: bool = False) -> DataFrame:
