@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 ``warehouse_views.sql`` defines every layer over the raw ``invoice_rows`` table
-as common table expressions; ``<query>.sql`` is that query's final select.
+as common table expressions, ``direct_views.sql`` the direct build over
+``sheet_rows``; ``<query>.sql`` is that query's final select.
 Tests run them in DuckDB over the same Parquet tables and compare results with
 the Spark jobs.
 """
@@ -15,13 +16,13 @@ _HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "warehouse_views")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_views"))
 
 
 def reference_sql(name: str, loaded_at: dt.datetime = dt.datetime(2024, 3, 10, 6, 0, 0)) -> str:
     """Standalone SQL for one query: the warehouse views followed by its select."""
-    views = (_HERE / "warehouse_views.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text()
+    views = (_HERE / ("direct_views.sql" if "-- views: direct" in body else "warehouse_views.sql")).read_text()
     views = views.replace(":loaded_at", f"TIMESTAMP '{loaded_at:%Y-%m-%d %H:%M:%S}'")
     views = "\n".join(line for line in views.splitlines() if not line.startswith("--"))
     body = "\n".join(line for line in body.splitlines() if not line.startswith("--")).strip()
