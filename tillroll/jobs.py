@@ -275,7 +275,7 @@ def check_rows(spark: SparkSession, folder: str) -> DataFrame:
         {
             "quantity_positive": F.col("quantity") > 0,
             "unit_price_positive": F.col("unit_price") > 0,
-            "invoice_ts_range": F.col("invoice_ts") >= F.lit(DATE_FLOOR).cast(schemas.NTZ),
+            "invoice_ts_range": F.col("invoice_ts") >= schemas.ntz_literal(DATE_FLOOR),
         },
     )
 

@@ -25,7 +25,7 @@ def normalize_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 def add_lineage(df: DataFrame, loaded_at: dt.datetime, source_file: Column | str | None = None) -> DataFrame:
     """Stamp one load time on every row and, if given, the source file name."""
-    cols = {"_loaded_at": F.lit(loaded_at).cast(schemas.NTZ)}
+    cols = {"_loaded_at": schemas.ntz_literal(loaded_at)}
     if source_file is not None:
         cols["_source_file"] = F.lit(source_file) if isinstance(source_file, str) else source_file
     return df.withColumns(cols)
@@ -85,7 +85,7 @@ def keep_positive(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def keep_since(df: DataFrame, col: str, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
     """Keep rows at or after the floor."""
-    return df.where(F.col(col) >= F.lit(floor).cast(schemas.NTZ))
+    return df.where(F.col(col) >= schemas.ntz_literal(floor))
 
 
 def filter_evaluated(df: DataFrame, condition: Column) -> DataFrame:
@@ -114,7 +114,7 @@ def staging_condition(floor: dt.datetime = DATE_FLOOR) -> Column:
         present
         & (F.col("quantity") > 0)
         & (F.col("unit_price") > 0)
-        & (F.col("invoice_ts") >= F.lit(floor).cast(schemas.NTZ))
+        & (F.col("invoice_ts") >= schemas.ntz_literal(floor))
     )
 
 
@@ -146,7 +146,7 @@ def _typed_columns(raw: DataFrame) -> dict[str, Column]:
 
 def reject_reason(typed: dict[str, Column]) -> Column:
     """First staging rule a typed row breaks, in rule order; NULL when it breaks none."""
-    floor = F.lit(DATE_FLOOR).cast(schemas.NTZ)
+    floor = schemas.ntz_literal(DATE_FLOOR)
     rules = [
         ("missing_invoice_no", typed["invoice_no"].isNull()),
         ("missing_stock_code", typed["stock_code"].isNull()),

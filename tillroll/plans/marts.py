@@ -37,7 +37,7 @@ def calendar(days: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         F.month(d).alias("month"),
         F.dayofmonth(d).alias("day"),
         iso_week(d).alias("week"),
-        F.lit(loaded_at).cast(schemas.NTZ).alias("_loaded_at"),
+        schemas.ntz_literal(loaded_at).alias("_loaded_at"),
         F.lit(CALENDAR_SOURCE).alias("_source_file"),
     )
     return schemas.conform(out, schemas.D_DATES)

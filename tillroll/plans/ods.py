@@ -148,7 +148,7 @@ def build(staging: DataFrame) -> dict[str, DataFrame]:
 
 
 def _floor():
-    return F.lit(DATE_FLOOR).cast(schemas.NTZ)
+    return schemas.ntz_literal(DATE_FLOOR)
 
 
 def specs() -> list[TableSpec]:

@@ -31,7 +31,7 @@ QUARANTINE_TABLE = "rejected_invoice_lines"
 
 
 def staging_specs() -> list[quality.TableSpec]:
-    floor = F.lit(DATE_FLOOR).cast(schemas.NTZ)
+    floor = schemas.ntz_literal(DATE_FLOOR)
     return [
         quality.TableSpec(
             STAGING_TABLE,

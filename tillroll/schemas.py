@@ -208,6 +208,13 @@ REPORT = _struct(
 )
 
 
+def ntz_literal(value):
+    """A timestamp_ntz literal for a naive datetime, built from its text so no time zone applies."""
+    from pyspark.sql import functions as F
+
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(NTZ)
+
+
 def conform(df, schema: T.StructType):
     """Select, order and cast columns to a target schema; extra columns are dropped."""
     from pyspark.sql import functions as F
