@@ -20,6 +20,7 @@ from tillroll.plans import direct, metrics, reports
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
 from tillroll.plans.warehouse import Warehouse
+from tillroll.session import spread
 
 # Load time stamped on tables a run builds when the caller gives none.
 DEFAULT_LOADED_AT = dt.datetime(2024, 3, 10, 6, 0, 0)
@@ -33,11 +34,13 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def invoice_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_source(spark, folder, "invoice_rows")
+    """Landed raw lines, spread over all task slots when they arrive in few files."""
+    return spread(read_source(spark, folder, "invoice_rows"))
 
 
 def sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return read_source(spark, folder, "sheet_rows")
+    """Typed sheet lines, spread over all task slots when they arrive in few files."""
+    return spread(read_source(spark, folder, "sheet_rows"))
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:

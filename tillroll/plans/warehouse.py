@@ -22,7 +22,7 @@ from tillroll.operators.cleaning import DATE_FLOOR
 from tillroll.plans import marts as marts_plan
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
-from tillroll.session import materialize
+from tillroll.session import materialize, spread
 from tillroll.sources.layers import TableStore, new_run_id
 
 RAW_TABLE = "raw_invoice_lines"
@@ -45,16 +45,6 @@ def staging_specs() -> list[quality.TableSpec]:
     ]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read from few files over all task slots before CPU-heavy typing.
-
-    Large inputs arrive as many files and already scan in parallel; this only
-    adds a round-robin shuffle when the scan has fewer partitions than slots.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 # Tables whose dense keys were assigned over a checkpoint, so they are stored already.
 KEYED_TABLES = frozenset(["countries", "products", "invoice_lines"])
 
