@@ -6,7 +6,7 @@ into one task. Instead:
 1. range-partition by the natural order and sort inside each partition;
 2. checkpoint, because range bounds are sampled and a second evaluation could
    cut the data differently;
-3. count rows per partition (one number per partition reaches the driver);
+3. count rows per partition (one number per partition reaches the Spark driver);
 4. number each row as its partition's offset plus its position in the
    partition, read from ``monotonically_increasing_id`` (partition index in the
    upper bits, position in the lower 33 bits).
