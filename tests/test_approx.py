@@ -45,3 +45,22 @@ def test_invoice_value_quantiles_within_one_percent_rank(spark, data_dir):
             target = q * n
             slack = max(1, math.ceil(0.01 * n))
             assert lo - slack <= target <= hi + slack, (r.ym, q, lo, hi, target)
+
+
+def test_customer_rfm_scores(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    wh = jobs.warehouse(spark, folder)
+    rfm = metrics.customer_rfm(wh.fact(), wh.dates(), wh.marts["d_customers"]).collect()
+    buyers = wh.fact().select("customer_id").distinct().count()
+    assert len(rfm) == buyers
+    for score in ("r_score", "f_score", "m_score"):
+        assert {getattr(r, score) for r in rfm} <= {1, 2, 3, 4, 5}
+    by_money = sorted(rfm, key=lambda r: r.monetary)
+    assert all(a.m_score <= b.m_score for a, b in zip(by_money, by_money[1:]))
+    by_recency = sorted(rfm, key=lambda r: r.recency_days)
+    assert all(a.r_score >= b.r_score for a, b in zip(by_recency, by_recency[1:]))
+    top = sum(1 for r in rfm if r.m_score == 5)
+    assert 0.1 * buyers <= top <= 0.3 * buyers
+    summary = {r.customer_id: r for r in metrics.customer_summary(wh.fact(), wh.dates(), wh.marts["d_customers"]).collect()}
+    for r in rfm[:50]:
+        assert r.frequency == summary[r.customer_id].invoices and r.monetary == summary[r.customer_id].revenue

@@ -354,3 +354,8 @@ def direct_vs_sql_revenue(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.plans.compare import direct_vs_sql_revenue as compare
 
     return compare(workbook_files(spark, folder), DEFAULT_LOADED_AT)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    return metrics.customer_rfm(wh.fact(), wh.dates(), wh.marts["d_customers"])

@@ -381,3 +381,56 @@ def revenue_reconciliation(staging: DataFrame, fact: DataFrame) -> DataFrame:
     return out.withColumn(
         "difference", (F.col("staging_revenue") - F.col("fact_revenue")).cast("decimal(25,4)")
     ).orderBy("year", "month")
+
+
+def _quintile_score(value: str, cuts, higher_is_better: bool = True):
+    """1-5 by how many of the four quintile cut points lie below the value (or above, for recency)."""
+    score = F.lit(1)
+    for i in range(1, 5):
+        cut = F.element_at(cuts, i)
+        beats = (F.col(value) > cut) if higher_is_better else (F.col(value) < cut)
+        score = score + beats.cast("int")
+    return score.cast("int")
+
+
+def customer_rfm(fact: DataFrame, dates: DataFrame, d_customers: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Recency, frequency and monetary value per buying customer, each scored 1-5 by quintile.
+
+    Recency is days from the customer's last purchase to the last day with
+    sales; frequency is distinct invoices; monetary is revenue. Cut points are
+    approximate quintiles over all buying customers (rank error 1/accuracy),
+    computed as one aggregate, so scoring never sorts all customers in one task.
+    """
+    inv = invoice_level(fact)
+    per_customer = inv.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("frequency"),
+        F.sum("amount").cast(schemas.MONEY_SUM).alias("monetary"),
+        F.max("date_id").alias("last_date_id"),
+    )
+    cal = dates.select(F.col("date_id").alias("last_date_id"), F.col("full_date").alias("last_purchase"))
+    last_sale = inv.agg(F.max("date_id").alias("d")).join(
+        F.broadcast(dates.select(F.col("date_id").alias("d"), "full_date")), "d"
+    ).select("full_date").scalar()
+    base = per_customer.join(F.broadcast(cal), "last_date_id", "inner").select(
+        "customer_id",
+        "last_purchase",
+        F.datediff(last_sale, F.col("last_purchase")).alias("recency_days"),
+        "frequency",
+        "monetary",
+    )
+    probes = [0.2, 0.4, 0.6, 0.8]
+    cuts = {
+        c: base.agg(F.percentile_approx(F.col(c).cast("double"), probes, accuracy)).scalar()
+        for c in ("recency_days", "frequency", "monetary")
+    }
+    scored = base.select(
+        "*",
+        _quintile_score("recency_days", cuts["recency_days"], higher_is_better=False).alias("r_score"),
+        _quintile_score("frequency", cuts["frequency"]).alias("f_score"),
+        _quintile_score("monetary", cuts["monetary"]).alias("m_score"),
+    )
+    return scored.join(d_customers.select("customer_id", "country_name"), "customer_id", "inner").select(
+        "customer_id", "country_name", "last_purchase", "recency_days", "frequency", "monetary",
+        "r_score", "f_score", "m_score",
+        F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")).alias("segment"),
+    )
