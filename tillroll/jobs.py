@@ -359,3 +359,12 @@ def direct_vs_sql_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     return metrics.customer_rfm(wh.fact(), wh.dates(), wh.marts["d_customers"])
+
+
+def cancellation_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancellation_rate_by_month(staging_plan.staging_typed(invoice_rows(spark, folder)))
+
+
+def product_first_sale(spark: SparkSession, folder: str) -> DataFrame:
+    wh = warehouse(spark, folder)
+    return reports.product_first_sale(wh.fact(), wh.dates(), wh.marts["d_products"])

@@ -95,3 +95,52 @@ def line_collapse_report(staging: DataFrame, products: DataFrame) -> DataFrame:
         F.col("descriptions").cast("bigint"),
         lost.alias("lost_amount"),
     )
+
+
+def cancellation_rate_by_month(typed: DataFrame) -> DataFrame:
+    """Share of invoice lines and value on cancellation invoices (``C`` prefix) per month.
+
+    Staging drops returns, so this reads the typed rows before filtering:
+    copies of one business tuple count once (earliest-loaded survivor), and a
+    line counts when its invoice, time (2000 or later), quantity and price are
+    all typed. The cancelled value is the absolute line value of ``C`` lines.
+    """
+    from tillroll.operators.cleaning import DATE_FLOOR, filter_evaluated
+    from tillroll.plans.staging import staging_dedup
+
+    rows = filter_evaluated(
+        staging_dedup(typed),
+        F.col("invoice_no").isNotNull()
+        & F.col("quantity").isNotNull()
+        & F.col("unit_price").isNotNull()
+        & (F.col("invoice_ts") >= schemas.ntz_literal(DATE_FLOOR)),
+    )
+    cancelled = F.col("invoice_no").startswith("C")
+    value = F.abs(F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"))
+    out = rows.groupBy(F.year("invoice_ts").alias("year"), F.month("invoice_ts").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(cancelled).cast("bigint").alias("cancelled_lines"),
+        F.coalesce(F.sum(F.when(cancelled, value)), F.lit(0)).cast(schemas.MONEY_SUM).alias("cancelled_value"),
+    )
+    return out.withColumn(
+        "cancelled_share", (F.col("cancelled_lines") / F.col("lines")).cast("double")
+    ).orderBy("year", "month")
+
+
+def product_first_sale(fact: DataFrame, dates: DataFrame, d_products: DataFrame) -> DataFrame:
+    """Per product with sales: first and last sale date, distinct invoices, lifetime units and revenue."""
+    per_product = fact.groupBy("product_id").agg(
+        F.min("date_id").alias("first_id"),
+        F.max("date_id").alias("last_id"),
+        F.count_distinct("invoice_no").cast("bigint").alias("invoices"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("revenue").cast(schemas.MONEY_SUM).alias("revenue"),
+    )
+    first = dates.select(F.col("date_id").alias("first_id"), F.col("full_date").alias("first_sale_date"))
+    last = dates.select(F.col("date_id").alias("last_id"), F.col("full_date").alias("last_sale_date"))
+    return (
+        per_product.join(F.broadcast(first), "first_id", "inner")
+        .join(F.broadcast(last), "last_id", "inner")
+        .join(d_products.select("product_id", "stock_code"), "product_id", "inner")
+        .select("product_id", "stock_code", "first_sale_date", "last_sale_date", "invoices", "units", "revenue")
+    )
