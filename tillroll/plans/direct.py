@@ -19,6 +19,7 @@ from tillroll.operators.keys import assign_keys
 from tillroll.operators.survivorship import deduplicate, latest_per_key
 from tillroll.plans.marts import calendar, date_spine
 from tillroll.session import materialize
+from tillroll.sources.layers import TableStore
 
 
 def clean(sheet_rows: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def build(sheet_rows: DataFrame, loaded_at: dt.datetime) -> dict[str, DataFrame]
     }
 
 
-def export(sheet_rows: DataFrame, exports, loaded_at: dt.datetime) -> DataFrame:
+def export(sheet_rows: DataFrame, exports: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Build the four direct tables (clean rows once) and write them as Snappy Parquet.
 
     Returns (table_name, rows) per table plus ``source`` counting every input row.

@@ -7,7 +7,6 @@ business tuple; they run first and shrink the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import cleaning
