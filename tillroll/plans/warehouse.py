@@ -11,7 +11,7 @@ run leaves the previously published tables in place.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from tillroll.plans import marts as marts_plan
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
 from tillroll.session import materialize, spread
-from tillroll.sources.layers import TableStore, new_run_id
+from tillroll.sources import workbook
+from tillroll.sources.layers import SourceMissing, TableStore, new_run_id, path_exists
 
 RAW_TABLE = "raw_invoice_lines"
 STAGING_TABLE = "stg_invoice_lines"
@@ -185,14 +186,17 @@ def warehouse_build(
     loaded_at: dt.datetime,
     strict: bool = True,
     run_id: str | None = None,
+    extra: dict[tuple[str, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Stage strictly, build ODS and marts, validate everything, then publish and export.
 
     Every table is written once into this run's version folders, and later
-    layers are built from those stored copies. Constraints are checked on the
-    stored copies and only then is the run committed, so a failure publishes
-    nothing and earlier output stays current. Returns (layer, table_name,
-    rows) for the eleven published tables.
+    layers are built from those stored copies (staging reads the stored raw
+    table). ``extra`` tables, such as a source profile, are written first and
+    published in the same commit. Constraints are checked on the stored copies
+    and only then is the run committed, so a failure publishes nothing and
+    earlier output stays current. Returns (layer, table_name, rows) for the
+    eleven warehouse tables.
     """
     run_id = run_id or new_run_id()
     written: dict[tuple[str, str], str] = {}
@@ -201,8 +205,10 @@ def warehouse_build(
         written[(layer, name)] = store.write(run_id, layer, name, df)
         return df.sparkSession.read.schema(df.schema).parquet(written[(layer, name)])
 
-    wh = Warehouse(raw, loaded_at, strict=strict, sink=sink)
-    sink("raw", RAW_TABLE, raw)
+    for (layer, name), df in (extra or {}).items():
+        sink(layer, name, df)
+    stored_raw = sink("raw", RAW_TABLE, raw)
+    wh = Warehouse(stored_raw, loaded_at, strict=strict, sink=sink)
     report = wh.constraint_report()
     sink("marts", "d_products", wh.d_products)
     quality.enforce(report)
@@ -210,14 +216,13 @@ def warehouse_build(
     store.commit(run_id, [(layer, name, path, counts[(layer, name)]) for (layer, name), path in written.items()])
     export_marts(dict(wh.marts.items()), exports, run_id)
     return raw.sparkSession.createDataFrame(
-        [(layer, name, counts[(layer, name)]) for (layer, name) in written],
+        [(layer, name, counts[(layer, name)]) for (layer, name) in written if (layer, name) not in (extra or {})],
         "layer string, table_name string, rows bigint",
     )
 
 
 def _row_counts(spark, written: dict[tuple[str, str], str]) -> dict[tuple[str, str], int]:
     """Row counts of stored tables, all in one job."""
-    from functools import reduce
 
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -248,16 +253,12 @@ def land_raw(files: DataFrame, store: TableStore, loaded_at: dt.datetime) -> Dat
 
     The table is replaced, never appended to; returns the published table read back.
     """
-    from tillroll.sources import workbook
-
     store.publish({("raw", RAW_TABLE): workbook.ingest(files, loaded_at)})
     return store.read("raw", RAW_TABLE, schemas.RAW)
 
 
 def land_raw_folder(spark, folder: str, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Land all ``.xlsx`` files of a folder; fails before any write when the folder is missing."""
-    from tillroll.sources.layers import SourceMissing, path_exists
-
     if not path_exists(spark, folder):
         raise SourceMissing(f"source folder {folder} does not exist")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
@@ -269,11 +270,15 @@ def warehouse_run(
 ) -> DataFrame:
     """Profile the delivered workbooks, land them as raw rows, then build, validate, publish and export.
 
-    The profile is published as its own report first; it gates nothing.
-    Returns the (layer, table_name, rows) of the warehouse build.
+    The profile (it gates nothing) and the landed raw rows are written first
+    and committed together with every other layer, so a failed check replaces
+    nothing. Returns the (layer, table_name, rows) of the warehouse build.
     """
-    from tillroll.sources import workbook
-
-    store.publish({("profile", "workbook_profile"): workbook.profile(files)})
-    raw = land_raw(files, store, loaded_at)
-    return warehouse_build(raw, store, exports, loaded_at, strict=strict)
+    return warehouse_build(
+        workbook.ingest(files, loaded_at),
+        store,
+        exports,
+        loaded_at,
+        strict=strict,
+        extra={("profile", "workbook_profile"): workbook.profile(files)},
+    )
