@@ -223,7 +223,6 @@ def warehouse_build(
 
 def _row_counts(spark, written: dict[tuple[str, str], str]) -> dict[tuple[str, str], int]:
     """Row counts of stored tables, all in one job."""
-
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows"
