@@ -16,16 +16,16 @@ from tillroll.operators.keys import assign_keys
 )
 def test_keys_are_dense_and_ordered(spark, values, partitions):
     df = spark.createDataFrame([(v,) for v in values], "code string").repartition(partitions)
-    keyed = assign_keys(df, ["code"], "id").collect()
-    got = sorted((r.id, r.code) for r in keyed)
     expected = list(enumerate(sorted(values, key=lambda s: s.encode("utf-8")), start=1))
-    assert got == expected
+    for small_rows in (0, 1_000_000):
+        keyed = assign_keys(df, ["code"], "id", small_rows=small_rows).collect()
+        assert sorted((r.id, r.code) for r in keyed) == expected
 
 
 def test_composite_order_and_bigint(spark):
     rows = [(i % 3, f"k{i:03d}") for i in range(50)]
     df = spark.createDataFrame(rows, "a int, b string").repartition(5)
-    keyed = assign_keys(df, ["a", F.col("b")], "id", "bigint")
+    keyed = assign_keys(df, ["a", F.col("b")], "id", "bigint", small_rows=0)
     assert dict(keyed.dtypes)["id"] == "bigint"
     ordered = [(r.a, r.b) for r in keyed.orderBy("id").collect()]
     assert ordered == sorted(rows)

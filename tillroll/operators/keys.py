@@ -3,6 +3,8 @@
 A global ``row_number()`` over an unpartitioned window moves the whole table
 into one task. Instead:
 
+0. store the input once (Parquet in the checkpoint folder), so counting,
+   sampling and shuffling do not each recompute it;
 1. range-partition by the natural order and sort inside each partition;
 2. checkpoint, because range bounds are sampled and a second evaluation could
    cut the data differently;
@@ -13,6 +15,10 @@ into one task. Instead:
 
 The natural order must be a key of the input (unique), which every caller
 guarantees, so range partitions stay balanced whatever the skew of the data.
+
+Inputs whose counted size is at most ``small_rows`` skip all of that: they are
+numbered after a sort in one partition, which is deterministic because the
+order is unique.
 """
 
 from __future__ import annotations
@@ -22,14 +28,25 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_partitions
+from tillroll.session import checkpoint_partitions, materialize
 
 _POSITION_BITS = 33
 
 
-def assign_keys(df: DataFrame, order: list[Column | str], name: str, dtype: str = "int") -> DataFrame:
+# Row count up to which numbering runs in a single sorted partition.
+SMALL_ROWS = 100_000
+
+
+def assign_keys(
+    df: DataFrame, order: list[Column | str], name: str, dtype: str = "int", small_rows: int = SMALL_ROWS
+) -> DataFrame:
     """Add column ``name`` numbering rows 1..n, dense, ascending by ``order``."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Stored once: counting, range sampling and the range shuffle all read this copy.
+    df = materialize(df)
+    if df.count() <= small_rows:
+        one = df.repartition(1).sortWithinPartitions(*order_cols)
+        return one.select((F.monotonically_increasing_id() + 1).cast(dtype).alias(name), *df.columns)
     ranged = checkpoint_partitions(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
     parts = ranged.rdd.getNumPartitions()
     counts = dict(
