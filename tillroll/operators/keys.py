@@ -45,7 +45,7 @@ def assign_keys(
     # Stored once: counting, range sampling and the range shuffle all read this copy.
     df = materialize(df)
     if df.count() <= small_rows:
-        one = df.repartition(1).sortWithinPartitions(*order_cols)
+        one = df.coalesce(1).sortWithinPartitions(*order_cols)
         return one.select((F.monotonically_increasing_id() + 1).cast(dtype).alias(name), *df.columns)
     ranged = checkpoint_partitions(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
     parts = ranged.rdd.getNumPartitions()
