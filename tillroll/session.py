@@ -8,8 +8,10 @@ broadcasts after measuring them at run time.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
-import warnings
+import weakref
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Folders of the tables that ``materialize`` has written in this process.
+_STORED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
@@ -49,35 +55,45 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
-def _shared_folder(spark: SparkSession) -> str | None:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables: ``spark.checkpoint.dir``, shared by all executors.
+
+    A session on one machine that names none gets a new temporary folder. Any
+    other session must name one, since other machines cannot see a local folder.
+    """
     folder = checkpoint_dir(spark)
-    if folder and not spark.sparkContext.getCheckpointDir():
+    if not folder:
+        if not re.match(r"local(\[[^,]*(,\s*\d+)?\])?$", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="tillroll-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a plan once and cut its lineage, as a Parquet table in the shared checkpoint folder.
+    """Compute a plan once and cut its lineage, as a Parquet table in the shared folder.
 
     Used where many actions would otherwise rerun a plan (staging feeds every
     normalized table). The table is columnar, so later readers prune columns
     and push filters into the scan, and it lives on the cluster's shared file
-    system, so a lost executor costs nothing.
-
-    Without a checkpoint folder the result is persisted (memory, then disk)
-    instead; that keeps one evaluation per run but not across a lost executor,
-    so clusters should always name ``spark.checkpoint.dir``.
+    system, so a lost executor costs nothing. ``discard`` removes it.
     """
     spark = df.sparkSession
-    folder = _shared_folder(spark)
-    if not folder:
-        warnings.warn("spark.checkpoint.dir is not set; persisting instead of checkpointing", stacklevel=2)
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept.count()
-        return kept
-    path = f"{folder.rstrip('/')}/tillroll-tables/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/tillroll-tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _STORED[out] = path
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the table behind a DataFrame that ``materialize`` returned in this process."""
+    path = _STORED.pop(df, None)
+    if path is not None:
+        jvm = df.sparkSession._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def checkpoint_partitions(df: DataFrame) -> DataFrame:
@@ -88,10 +104,7 @@ def checkpoint_partitions(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not _shared_folder(spark):
-        warnings.warn("spark.checkpoint.dir is not set; persisting instead of checkpointing", stacklevel=2)
-        kept.count()
-        return kept
+    shared_folder(spark)
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
