@@ -7,9 +7,10 @@ the full shingle sets.
 
 Buckets are never expanded into all pairs. The document that shares most with
 the others becomes a bucket's hub, and each document is compared with one hub.
-What stays apart is compared across components only, and only where sizes and
-the number of shingles that any other document has allow the similarity. A hot
-bucket thus costs about as many comparisons as it has members.
+What stays apart is compared across components only: with documents that have a
+rare shingle in common, and with bucket mates if sizes and the number of
+frequent shingles allow the similarity. A hot bucket thus costs about as many
+comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIMILARITY_PERCENT = 75
 # 64 functions give 128 values in 32 bands: a pair at similarity 0.75 shares no band once in 190,000 pairs.
 HASH_FUNCTIONS = 64
 BAND_VALUES = 4
+# A shingle is rare if no more documents than this have it.
+RARE_DOCUMENTS = 64
 # Sizes within 5 % fall into the same or the next class.
 _CLASS_STEP = float(np.log(1.05))
 
@@ -120,27 +123,36 @@ def _pairs_across(hits: DataFrame, components: DataFrame, sets: DataFrame) -> Da
     shingles = materialize(
         sets.join(mixed.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
     )
-    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("shingle")
-    shared = shingles.join(common, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+    common = materialize(shingles.join(common, "shingle"))
+    shared = common.groupBy("id").agg(
+        F.count(F.lit(1)).alias("shared"), F.count_if(F.col("c") > RARE_DOCUMENTS).alias("frequent")
+    )
     rows = materialize(mixed.join(shared, "id").where(_similar(F.col("shared"), F.col("shared"), F.col("n"))))
-    # A partner of size m needs 100 * shared >= percent * (n + m - shared).
+    apart = (F.col("c_a") != F.col("c_b")) & _similar(F.least("s_a", "s_b"), F.col("n_a"), F.col("n_b"))
+    side = lambda x, bound: [F.col(k).alias(f"{v}{x}") for k, v in (("id", ""), ("n", "n_"), (bound, "s_"), ("component", "c_"))]
+
+    # A pair with a rare shingle in common is found by it.
+    documents = rows.groupBy("id", "n", "shared", "component").agg(F.max("minor").alias("minor"))
+    rare = common.where(F.col("c") <= RARE_DOCUMENTS).join(documents, "id")
+    by_rare = rare.where("minor").select("shingle", *side("a", "shared")).join(
+        rare.select("shingle", *side("b", "shared")), "shingle"
+    ).where(apart)
+
+    # All others can have frequent shingles in common only. A partner of size m then needs
+    # 100 * frequent >= percent * (n + m - frequent).
     lowest = F.ceil(F.col("n") * SIMILARITY_PERCENT / 100)
     most = F.least(
-        F.col("n") * 100 / SIMILARITY_PERCENT, F.col("shared") * (100 + SIMILARITY_PERCENT) / SIMILARITY_PERCENT - F.col("n")
-    )
-    minor = rows.where("minor").select(
-        "key", F.explode(F.sequence(_size_class(lowest), _size_class(F.greatest(most, lowest)))).alias("class"),
-        F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("s_a"), F.col("component").alias("c_a"),
-    )
-    others = rows.select(
-        "key", _size_class(F.col("n")).alias("class"),
-        F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("s_b"), F.col("component").alias("c_b"),
-    )
-    possible = _similar(F.least("s_a", "s_b"), F.col("n_a"), F.col("n_b"))
-    return (
-        minor.join(others, ["key", "class"]).where((F.col("c_a") != F.col("c_b")) & possible)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.col("n") * 100 / SIMILARITY_PERCENT,
+        F.col("frequent") * (100 + SIMILARITY_PERCENT) / SIMILARITY_PERCENT - F.col("n"),
     )
+    classes = F.explode(F.sequence(_size_class(lowest), _size_class(most))).alias("class")
+    often = rows.where(_similar(F.col("frequent"), F.col("frequent"), F.col("n")))
+    by_bucket = often.where(F.col("minor") & (most >= lowest)).select("key", classes, *side("a", "frequent")).join(
+        often.select("key", _size_class(F.col("n")).alias("class"), *side("b", "frequent")), ["key", "class"]
+    ).where(apart)
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return by_rare.select(*pair).union(by_bucket.select(*pair)).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

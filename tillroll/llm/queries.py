@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, quality, secret_scan
+from tillroll.llm import decontamination, language_model, quality, secret_scan
 from tillroll.llm import mixture as mixing
 from tillroll.llm import near_duplicates as near
 from tillroll.llm import near_vectors as vectors
@@ -70,3 +70,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.leaks(docs, _table(spark, folder, "benchmark"))
     keyed = docs.select("doc_id", decontamination.text_key(F.col("text")).alias("key"))
     return keyed.join(found, "key").select("doc_id", "items", "windows")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
