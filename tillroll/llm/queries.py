@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_model, quality, secret_scan
+from tillroll.llm import decontamination, language_id, language_model, licenses, quality, secret_scan
 from tillroll.llm import mixture as mixing
 from tillroll.llm import near_duplicates as near
 from tillroll.llm import near_vectors as vectors
@@ -77,3 +77,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    counted = docs.select("doc_id", F.xxhash64(text).alias("key"), F.size(licenses.text_words(text)).cast("long").alias("n_words"))
+    found = counted.join(licenses.find_licenses(docs), "key", "left")
+    return found.select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
+        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+    )
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page; text likelihoods are learned from the documents of known language."""
+    model = language_id.text_model(_table(spark, folder, "documents"))
+    found = language_id.identify(language_id.page_evidence(_table(spark, folder, "pages")), model)
+    return found.withColumnRenamed("id", "page_id")
