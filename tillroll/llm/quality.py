@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.texts import array_slices
 
@@ -122,7 +123,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return Model(centre, scale, weights)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _features(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([_as_lists(features(part)) for part in array_slices(texts)] or [pa.array([], pa.list_(pa.float64()))])
 
