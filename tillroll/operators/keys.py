@@ -3,22 +3,15 @@
 A global ``row_number()`` over an unpartitioned window moves the whole table
 into one task. Instead:
 
-0. store the input once (Parquet in the checkpoint folder), so counting,
-   sampling and shuffling do not each recompute it;
-1. range-partition by the natural order and sort inside each partition;
-2. checkpoint, because range bounds are sampled and a second evaluation could
-   cut the data differently;
+1. store the input, because range bounds are sampled from it before the shuffle;
+2. range-partition by the natural order, sort inside each partition, and store
+   the rows with their partition and position, because a second evaluation
+   could cut the data differently;
 3. count rows per partition (one number per partition reaches the Spark driver);
-4. number each row as its partition's offset plus its position in the
-   partition, read from ``monotonically_increasing_id`` (partition index in the
-   upper bits, position in the lower 33 bits).
+4. number each row as its partition's offset plus its position.
 
 The natural order must be a key of the input (unique), which every caller
 guarantees, so range partitions stay balanced whatever the skew of the data.
-
-Inputs whose counted size is at most ``small_rows`` skip all of that: they are
-numbered after a sort in one partition, which is deterministic because the
-order is unique.
 """
 
 from __future__ import annotations
@@ -28,38 +21,23 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_partitions, materialize
+from tillroll.session import discard, materialize
 
 _POSITION_BITS = 33
 
 
-# Row count up to which numbering runs in a single sorted partition.
-SMALL_ROWS = 100_000
-
-
-def assign_keys(
-    df: DataFrame, order: list[Column | str], name: str, dtype: str = "int", small_rows: int = SMALL_ROWS
-) -> DataFrame:
+def assign_keys(df: DataFrame, order: list[Column | str], name: str, dtype: str = "int") -> DataFrame:
     """Add column ``name`` numbering rows 1..n, dense, ascending by ``order``."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # Stored once: counting, range sampling and the range shuffle all read this copy.
-    df = materialize(df)
-    if df.count() <= small_rows:
-        one = df.coalesce(1).sortWithinPartitions(*order_cols)
-        return one.select((F.monotonically_increasing_id() + 1).cast(dtype).alias(name), *df.columns)
-    ranged = checkpoint_partitions(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
-    parts = ranged.rdd.getNumPartitions()
-    counts = dict(
-        ranged.groupBy(F.spark_partition_id().alias("p")).count().select("p", "count").collect()
-    )
-    sizes = [counts.get(p, 0) for p in range(parts)]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-    mid = F.monotonically_increasing_id()
-    part = F.shiftright(mid, _POSITION_BITS).cast("int")
-    position = mid.bitwiseAND((1 << _POSITION_BITS) - 1)
-    if offsets:
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), part + 1)
-    else:
-        offset = F.lit(0).cast("bigint")
-    key = (offset + position + 1).cast(dtype)
-    return ranged.select(key.alias(name), *df.columns)
+    source = materialize(df)
+    ranged = source.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # The id holds the partition in its upper bits and the position in the lower 33.
+    spot = F.monotonically_increasing_id()
+    placed = materialize(ranged.select(spot.alias("_spot"), "*"))
+    discard(source)
+    part = F.shiftright("_spot", _POSITION_BITS).cast("int")
+    counts = dict(placed.groupBy(part.alias("p")).count().collect())
+    sizes = [counts.get(p, 0) for p in range(max(counts, default=0) + 1)]
+    offsets = F.array(*[F.lit(o).cast("bigint") for o in [0, *accumulate(sizes)][:-1]])
+    key = F.element_at(offsets, part + 1) + F.col("_spot").bitwiseAND((1 << _POSITION_BITS) - 1) + 1
+    return placed.select(key.cast(dtype).alias(name), *df.columns)

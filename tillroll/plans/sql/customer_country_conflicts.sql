@@ -1,5 +1,5 @@
--- customer_country_conflicts: final select over the warehouse views.
-SELECT customer_id, country, CAST(rows_count AS BIGINT) AS rows_count,
-       last_ts AS last_invoice_ts, CAST(country_rank AS INTEGER) AS country_rank
-FROM customer_country
-WHERE customer_id IN (SELECT customer_id FROM customer_country GROUP BY 1 HAVING count(*) >= 2)
+-- Countries of customers that have lines in two or more, ranked as for the customer table.
+SELECT customer_id, country_name AS country, CAST(votes AS BIGINT) AS rows_count, latest AS last_invoice_ts,
+       CAST(rank() OVER (PARTITION BY customer_id ORDER BY votes DESC, latest DESC, country_name) AS INTEGER) AS country_rank
+FROM country_votes
+WHERE customer_id IN (SELECT customer_id FROM country_votes GROUP BY 1 HAVING count(*) >= 2)

@@ -13,7 +13,6 @@ import tempfile
 import uuid
 import weakref
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -94,17 +93,3 @@ def discard(df: DataFrame) -> None:
         jvm = df.sparkSession._jvm
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
-
-
-def checkpoint_partitions(df: DataFrame) -> DataFrame:
-    """Checkpoint keeping the exact partitions and row order within them.
-
-    The plan is persisted first so the checkpoint write does not compute it a
-    second time.
-    """
-    spark = df.sparkSession
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    shared_folder(spark)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
