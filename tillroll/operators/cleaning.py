@@ -1,4 +1,4 @@
-"""Row-level cleaning: renames, lineage, typing under guards, filters.
+"""Row-level cleaning: typing under guards, filters, line amounts.
 
 All operators are DataFrame -> DataFrame and use built-in expressions only, so
 Catalyst can fuse them into one code-generated stage per scan.
@@ -17,28 +17,6 @@ from tillroll.functions import parsing as P
 DATE_FLOOR = dt.datetime(2000, 1, 1)
 
 
-def normalize_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by a mapping; columns not in it pass through."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
-
-
-def add_lineage(df: DataFrame, loaded_at: dt.datetime, source_file: Column | str | None = None) -> DataFrame:
-    """Stamp one load time on every row and, if given, the source file name."""
-    cols = {"_loaded_at": schemas.ntz_literal(loaded_at)}
-    if source_file is not None:
-        cols["_source_file"] = F.lit(source_file) if isinstance(source_file, str) else source_file
-    return df.withColumns(cols)
-
-
-def union_sheets(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def _trimmed(df: DataFrame) -> dict[str, Column]:
     return {c: P.blank_to_null(F.col(c)) for c in schemas.RAW_BUSINESS}
 
