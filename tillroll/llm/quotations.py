@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.sequences import ordered_runs, with_earlier_runs
 from tillroll.session import materialize
 
 _MARKS = r"^((?:\x20?>)*)"
@@ -49,12 +50,15 @@ def conversations(
         lines.select("id", "channel", "sent", level.alias("level"), body.alias("body")).where("body <> ''")
         .select("id", "channel", "sent", "level", F.xxhash64("body").alias("passage")).distinct()
     )
+    group = ["channel", "passage"]
+    written = F.when(F.col("level") == 0, F.struct("sent", "id"))
+    runs = with_earlier_runs(ordered_runs(passages, group, ["sent", "id"]), group, F.max(written), F.max, "carried")
     # Quotes come before the own lines of the same message, so that no message answers itself.
-    earlier = Window.partitionBy("channel", "passage").orderBy("sent", "id", F.col("level").desc()).rowsBetween(
+    earlier = Window.partitionBy("run", *group).orderBy("sent", "id", F.col("level").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    written = F.when(F.col("level") == 0, F.struct("sent", "id"))
-    linked = passages.withColumn("source", F.last(written, ignorenulls=True).over(earlier)).where("level > 0 and source is not null")
+    source = F.coalesce(F.last(written, ignorenulls=True).over(earlier), "carried")
+    linked = runs.withColumn("source", source).where("level > 0 and source is not null")
     votes = linked.groupBy("id", "source").agg(F.min("level").alias("level"), F.count(F.lit(1)).alias("lines"))
     replies = materialize(
         votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "lines", "source")).alias("best"))
@@ -62,12 +66,13 @@ def conversations(
     )
     groups = connected_components(replies.select(F.col("id").alias("a"), F.col("reply_to").alias("b")))
     own = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(r"^\x20?>")), "\n")
-    by_time = Window.partitionBy("conversation_id").orderBy("sent", "id")
-    return (
-        rows.join(replies, "id", "left").join(groups, "id", "left")
-        .withColumn("conversation_id", F.coalesce("component", "id"))
-        .select(
-            F.col("id").alias(id_column), "conversation_id", (F.row_number().over(by_time) - 1).alias("position"),
-            "reply_to", F.trim(own).alias("text"),
-        )
+    placed = rows.join(replies, "id", "left").join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("conversation_id"), "sent", "reply_to", F.trim(own).alias("text")
+    )
+    group = ["conversation_id"]
+    runs = with_earlier_runs(ordered_runs(placed, group, ["sent", "id"]), group, F.count(F.lit(1)), F.sum, "before")
+    place = F.row_number().over(Window.partitionBy("run", *group).orderBy("sent", "id")) - 1
+    return runs.select(
+        F.col("id").alias(id_column), "conversation_id",
+        (F.coalesce("before", F.lit(0)) + place).alias("position"), "reply_to", "text",
     )
