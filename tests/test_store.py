@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
+from tests.conftest import LOADED_AT
+from tillroll.plans.published import publish_metrics
+from tillroll.plans.warehouse import warehouse_build
 from tillroll.sources.layers import SourceMissing, TableStore
 
 
@@ -37,3 +43,27 @@ def test_partitions_replace_only_what_they_touch(spark, workdir):
     store.publish_partitions("l", "p", spark.createDataFrame([("b", 3), ("b", 4)], schema), "k")
     rows = sorted(r.v for r in store.read_partitioned("l", "p", spark.createDataFrame([], "v int").schema).collect())
     assert rows == [1, 3, 4]
+
+
+def test_each_version_reads_by_its_plain_path(spark, workdir):
+    store = TableStore(spark, workdir)
+    for n in (5, 3):
+        store.publish({("l", "t"): spark.range(n).toDF("x")})
+        assert spark.read.parquet(store.location("l", "t")).count() == n
+
+
+def test_failed_export_publishes_nothing(spark, golden, workdir):
+    store, exports = TableStore(spark, f"{workdir}/store"), TableStore(spark, f"{workdir}/exports")
+    exports.write("one", "marts", "d_dates", spark.range(1).toDF("x"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        warehouse_build(golden, store, exports, LOADED_AT, strict=False, run_id="one")
+    assert store.commits().isEmpty() and exports.commits().isEmpty()
+
+
+def test_metrics_over_published_marts(spark, golden, workdir):
+    store, exports = TableStore(spark, f"{workdir}/store"), TableStore(spark, f"{workdir}/exports")
+    with pytest.raises(SourceMissing):
+        publish_metrics(store)
+    warehouse_build(golden, store, exports, LOADED_AT, strict=False)
+    got = publish_metrics(store).where("metric = 'revenue'").collect()
+    assert {str(r.month_start): r.value for r in got} == {"2009-12-01": 15.0, "2010-01-01": 20.0, "2010-03-01": 31.2501}

@@ -21,7 +21,6 @@ from tillroll.plans import direct, metrics, reports
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import spread
 
 # Load time stamped on tables a run builds when the caller gives none.
 DEFAULT_LOADED_AT = dt.datetime(2024, 3, 10, 6, 0, 0)
@@ -35,13 +34,13 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def invoice_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed raw lines, spread over all task slots when they arrive in few files."""
-    return spread(read_source(spark, folder, "invoice_rows"))
+    """Landed raw lines."""
+    return read_source(spark, folder, "invoice_rows")
 
 
 def sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed sheet lines, spread over all task slots when they arrive in few files."""
-    return spread(read_source(spark, folder, "sheet_rows"))
+    """Typed sheet lines."""
+    return read_source(spark, folder, "sheet_rows")
 
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,12 +130,12 @@ def mart_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.monthly_revenue(wh.fact(), wh.dates())
+    return metrics.monthly_revenue(wh.sales, wh.dates())
 
 
 def monthly_arpu(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.monthly_arpu(wh.fact(), wh.dates())
+    return metrics.monthly_arpu(wh.sales, wh.dates())
 
 
 def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,51 +144,51 @@ def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.monthly_retention(wh.fact(), wh.dates())
+    return metrics.monthly_retention(wh.sales, wh.dates())
 
 
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.monthly_kpis(wh.fact(), wh.dates())
+    return metrics.monthly_kpis(wh.sales, wh.dates())
 
 
 def quarterly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.quarterly_revenue(wh.fact(), wh.dates())
+    return metrics.quarterly_revenue(wh.sales, wh.dates())
 
 
 def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.weekly_revenue(wh.fact(), wh.dates())
+    return metrics.weekly_revenue(wh.sales, wh.dates())
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.daily_revenue(wh.fact(), wh.dates())
+    return metrics.daily_revenue(wh.sales, wh.dates())
 
 
 def days_without_sales(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.days_without_sales(wh.fact(), wh.dates())
+    return metrics.days_without_sales(wh.sales, wh.dates())
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.cohort_retention(wh.fact(), wh.dates())
+    return metrics.cohort_retention(wh.sales, wh.dates())
 
 
 def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.new_vs_returning_revenue(wh.fact(), wh.dates())
+    return metrics.new_vs_returning_revenue(wh.sales, wh.dates())
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.customer_summary(wh.fact(), wh.dates(), wh.marts["d_customers"])
+    return metrics.customer_summary(wh.sales, wh.dates(), wh.marts["d_customers"])
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return metrics.top_customers_by_revenue(warehouse(spark, folder).fact(), k)
+    return metrics.top_customers_by_revenue(warehouse(spark, folder).sales, k)
 
 
 def top_products_per_month(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -204,26 +203,26 @@ def product_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.invoice_totals(wh.fact(), wh.ods["invoices"])
+    return metrics.invoice_totals(wh.sales, wh.ods["invoices"])
 
 
 def revenue_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.revenue_by_country_month(wh.fact(), wh.dates(), wh.marts["d_customers"])
+    return metrics.revenue_by_country_month(wh.sales, wh.dates(), wh.marts["d_customers"])
 
 
 def monthly_active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.monthly_active_customers_approx(wh.fact(), wh.dates())
+    return metrics.monthly_active_customers_approx(wh.sales, wh.dates())
 
 
 def invoice_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.invoice_value_quantiles_approx(warehouse(spark, folder).fact())
+    return metrics.invoice_value_quantiles_approx(warehouse(spark, folder).sales)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.revenue_reconciliation(wh.staging, wh.fact())
+    return metrics.revenue_reconciliation(wh.staging, wh.sales)
 
 
 # Diagnostics
@@ -357,7 +356,7 @@ def direct_vs_sql_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.customer_rfm(wh.fact(), wh.dates(), wh.marts["d_customers"])
+    return metrics.customer_rfm(wh.sales, wh.dates(), wh.marts["d_customers"])
 
 
 def cancellation_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:

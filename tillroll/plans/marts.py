@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.calendar import date_key, iso_week
-from tillroll.operators.cleaning import DATE_FLOOR
+from tillroll.operators.cleaning import DATE_FLOOR, line_amount
 from tillroll.operators.quality import TableSpec
 
 CALENDAR_SOURCE = "calendar"
@@ -90,6 +90,13 @@ def f_transactions(invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return schemas.conform(out, schemas.F_TRANSACTIONS)
 
 
+def sales(staging: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The rows of the fact with stock codes and without ids, so that nothing has to be numbered."""
+    header = invoices.select("invoice_no", "customer_id", date_key("invoice_ts").alias("date_id"))
+    lines = staging.select("invoice_no", "stock_code", "quantity", "unit_price").distinct()
+    return lines.join(header, "invoice_no").withColumn("revenue", line_amount("quantity", "unit_price"))
+
+
 def build(ods: dict[str, DataFrame], loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """The four marts from the normalized layer."""
     return {

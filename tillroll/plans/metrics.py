@@ -38,11 +38,12 @@ def customer_months(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 def invoice_level(fact: DataFrame) -> DataFrame:
     """Per invoice: header customer and date key, line count, distinct products, units, amount."""
+    product = "product_id" if "product_id" in fact.columns else "stock_code"
     return fact.groupBy("invoice_no").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("date_id").alias("date_id"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("product_id").alias("distinct_products"),
+        F.count_distinct(product).alias("distinct_products"),
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("amount"),
     )

@@ -22,7 +22,7 @@ from tillroll.operators.cleaning import DATE_FLOOR
 from tillroll.plans import marts as marts_plan
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
-from tillroll.session import materialize, spread
+from tillroll.session import materialize
 from tillroll.sources import workbook
 from tillroll.sources.layers import SourceMissing, TableStore, new_run_id, path_exists
 
@@ -73,7 +73,7 @@ class Warehouse:
     def staging(self) -> DataFrame:
         if self.strict:
             staging_plan.enforce_strict(self.raw)
-        return self._sink("staging", STAGING_TABLE, staging_plan.staging_clean(spread(self.raw)))
+        return self._sink("staging", STAGING_TABLE, staging_plan.staging_clean(self.raw))
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -111,6 +111,11 @@ class Warehouse:
     def f_transactions(self) -> DataFrame:
         return self._sink("marts", "f_transactions", marts_plan.f_transactions(self.invoice_lines, self.invoices))
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The fact without ids of lines and products, for metrics that return none."""
+        return self._sink("marts", "sales", marts_plan.sales(self.staging, self.invoices))
+
     @property
     def ods(self) -> "_Lazy":
         return _Lazy(self, ["countries", "customers", "products", "invoices", "invoice_lines"])
@@ -192,7 +197,7 @@ def warehouse_build(
 
     Every table is written once into this run's version folders, and later
     layers are built from those stored copies (staging reads the stored raw
-    table). ``extra`` tables, such as a source profile, are written first and
+    table). The exports are written before anything is committed. ``extra`` tables, such as a source profile, are written first and
     published in the same commit. Constraints are checked on the stored copies
     and only then is the run committed, so a failure publishes nothing and
     earlier output stays current. Returns (layer, table_name, rows) for the
@@ -213,8 +218,9 @@ def warehouse_build(
     sink("marts", "d_products", wh.d_products)
     quality.enforce(report)
     counts = _row_counts(raw.sparkSession, written)
+    exported = exports.prepare({("marts", n): df for n, df in wh.marts.items()}, run_id)
     store.commit(run_id, [(layer, name, path, counts[(layer, name)]) for (layer, name), path in written.items()])
-    export_marts(dict(wh.marts.items()), exports, run_id)
+    exports.commit(run_id, exported)
     return raw.sparkSession.createDataFrame(
         [(layer, name, counts[(layer, name)]) for (layer, name) in written if (layer, name) not in (extra or {})],
         "layer string, table_name string, rows bigint",

@@ -43,17 +43,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read from few files over all task slots before CPU-heavy work.
-
-    Large inputs arrive as many files and already scan in parallel, so this
-    is a no-op for them; it adds a round-robin shuffle only when the scan has
-    fewer partitions than the cluster has task slots.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate tables: ``spark.checkpoint.dir``, shared by all executors.
 

@@ -1,8 +1,8 @@
 """Layer storage with all-or-nothing publication.
 
 A store is a folder. Each run writes every table it publishes into a fresh
-folder ``<root>/<layer>/<table>/run=<run_id>``; nothing is overwritten or
-deleted. Only after every table is written does the run add one commit record,
+folder ``<root>/run=<run_id>/<layer>/<table>``; nothing is overwritten or
+deleted, and each such folder holds exactly one version that any reader can open. Only after every table is written does the run add one commit record,
 ``<root>/_commits/run=<run_id>``, listing the tables and their folders. Readers
 resolve a table to the folder named by the newest commit record that lists it.
 
@@ -90,7 +90,7 @@ class TableStore:
 
     def write(self, run_id: str, layer: str, table: str, df: DataFrame, compression: str = "snappy") -> str:
         """Write one table version for a run; not visible until :meth:`commit`."""
-        path = f"{self.root}/{layer}/{table}/run={run_id}"
+        path = f"{self.root}/run={run_id}/{layer}/{table}"
         df.write.mode("errorifexists").option("compression", compression).parquet(path)
         return path
 
@@ -105,14 +105,18 @@ class TableStore:
             .json(f"{self._commits_path()}/run={run_id}")
         )
 
-    def publish(self, tables: dict[tuple[str, str], DataFrame], run_id: str | None = None) -> DataFrame:
-        """Write every table, count it back, then commit them all; returns (layer, table_name, rows)."""
-        run_id = run_id or new_run_id()
+    def prepare(self, tables: dict[tuple[str, str], DataFrame], run_id: str) -> list[tuple[str, str, str, int]]:
+        """Write every table and count it back; returns what :meth:`commit` needs to make them visible."""
         entries = []
         for (layer, table), df in tables.items():
             path = self.write(run_id, layer, table, df)
-            rows = self.spark.read.parquet(path).count()
-            entries.append((layer, table, path, rows))
+            entries.append((layer, table, path, self.spark.read.parquet(path).count()))
+        return entries
+
+    def publish(self, tables: dict[tuple[str, str], DataFrame], run_id: str | None = None) -> DataFrame:
+        """Write every table, count it back, then commit them all; returns (layer, table_name, rows)."""
+        run_id = run_id or new_run_id()
+        entries = self.prepare(tables, run_id)
         self.commit(run_id, entries)
         return self.spark.createDataFrame(
             [(layer, table, int(n)) for layer, table, _, n in entries],
@@ -128,7 +132,7 @@ class TableStore:
         rewrites only what it touched. Returns (partition, rows).
         """
         run_id = run_id or new_run_id()
-        base = f"{self.root}/{layer}/{table}/run={run_id}"
+        base = f"{self.root}/run={run_id}/{layer}/{table}"
         counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
         df.write.mode("errorifexists").partitionBy(column).parquet(base)
         entries = [(layer, f"{table}/{column}={r[column]}", f"{base}/{column}={r[column]}", r.rows) for r in counts]
@@ -136,14 +140,17 @@ class TableStore:
             self.commit(run_id, entries)
         return self.spark.createDataFrame([(str(r[column]), int(r.rows)) for r in counts], "partition string, rows bigint")
 
-    def read_partitioned(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
-        """All current partitions of a partitioned table (without the partition column)."""
-        rows = (
-            self.current()
-            .where((F.col("layer") == layer) & F.col("table_name").startswith(f"{table}/"))
-            .select("path")
-            .collect()
-        )
+    def read_partitioned(
+        self, layer: str, table: str, schema: T.StructType, partitions: list[str] | None = None
+    ) -> DataFrame:
+        """The current partitions of a partitioned table (without the partition column).
+
+        ``partitions`` names those to read, as ``column=value``; the folders of all others are not listed.
+        """
+        wanted = F.col("table_name").startswith(f"{table}/")
+        if partitions is not None:
+            wanted = F.col("table_name").isin([f"{table}/{p}" for p in partitions])
+        rows = self.current().where((F.col("layer") == layer) & wanted).select("path").collect()
         if not rows:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[r.path for r in rows])
