@@ -110,6 +110,58 @@ def test_metrics(golden):
     assert new == [(2009, 12, 1), (2010, 1, 1), (2010, 3, 1)]
 
 
+def test_period_metrics(golden):
+    wh = Warehouse(golden, LOADED_AT)
+    fact, dates = wh.fact(), wh.dates()
+    customers, products = wh.marts["d_customers"], wh.marts["d_products"]
+    day, money = dt.date, Decimal
+    rows = lambda df: [tuple(r) for r in df.collect()]
+
+    assert rows(metrics.quarterly_revenue(fact, dates)) == [(2009, 4, money("15"), 1), (2010, 1, money("51.2501"), 5)]
+    # 2 and 3 January 2010 belong to the last ISO week of 2009.
+    assert rows(metrics.weekly_revenue(fact, dates)) == [(2009, 53, money("35"), 3), (2010, 9, money("31.2501"), 3)]
+    idle = rows(metrics.days_without_sales(fact, dates))
+    assert len(idle) == 57 and idle[0] == (20100101, day(2010, 1, 1), 5)
+    assert rows(metrics.cohort_retention(fact, dates)) == [
+        (day(2009, 12, 1), 0, 1, 1, 1.0), (day(2009, 12, 1), 1, 1, 1, 1.0),
+        (day(2010, 1, 1), 0, 1, 1, 1.0), (day(2010, 1, 1), 2, 1, 1, 1.0),
+        (day(2010, 3, 1), 0, 1, 1, 1.0),
+    ]
+    assert rows(metrics.new_vs_returning_revenue(fact, dates)) == [
+        (day(2009, 12, 1), money("15"), money("0")),
+        (day(2010, 1, 1), money("10"), money("10")),
+        (day(2010, 3, 1), money("1.2501"), money("30")),
+    ]
+    top = rows(metrics.top_customers_by_revenue(fact))
+    assert [r[:3] for r in top] == [(1, 2, money("40")), (2, 1, money("25")), (3, 3, money("1.2501"))]
+    assert abs(top[0][3] - 40 / 66.2501) < 1e-12
+    # In January both products sell for 10; the smaller id comes first.
+    assert rows(metrics.top_products_per_month(fact, dates, products)) == [
+        (2009, 12, 1, 2, "B2", money("10"), 1), (2009, 12, 2, 1, "A1", money("5"), 2),
+        (2010, 1, 1, 1, "A1", money("10"), 4), (2010, 1, 2, 2, "B2", money("10"), 1),
+        (2010, 3, 1, 2, "B2", money("30"), 3), (2010, 3, 2, 3, "C3", money("1.2501"), 2),
+    ]
+    assert sorted(rows(metrics.product_monthly_sales(fact, dates, products))) == [
+        (1, "A1", 2009, 12, 2, money("5"), 1), (1, "A1", 2010, 1, 4, money("10"), 1),
+        (2, "B2", 2009, 12, 1, money("10"), 1), (2, "B2", 2010, 1, 1, money("10"), 1), (2, "B2", 2010, 3, 3, money("30"), 1),
+        (3, "C3", 2010, 3, 2, money("1.2501"), 2),
+    ]
+    assert rows(metrics.revenue_by_country_month(fact, dates, customers)) == [
+        ("Austria", 2010, 3, money("1.2501"), 1), ("Spain", 2010, 1, money("10"), 1), ("Spain", 2010, 3, money("30"), 1),
+        ("UK", 2009, 12, money("15"), 1), ("UK", 2010, 1, money("10"), 1),
+    ]
+    assert sorted(rows(metrics.customer_summary(fact, dates, customers))) == [
+        (1, "UK", day(2009, 12, 31), day(2010, 1, 3), 2, 3, 7, money("25"), 2),
+        (2, "Spain", day(2010, 1, 2), day(2010, 3, 1), 2, 2, 4, money("40"), 2),
+        (3, "Austria", day(2010, 3, 2), day(2010, 3, 2), 2, 2, 2, money("1.2501"), 1),
+    ]
+    baskets = sorted(rows(metrics.invoice_totals(fact, wh.ods["invoices"])))
+    assert baskets[0] == ("1001", 1, dt.datetime(2009, 12, 31, 10), 2, 2, 3, money("15"))
+    assert [b[3:] for b in baskets[1:]] == [
+        (1, 1, 4, money("10")), (1, 1, 1, money("10")), (1, 1, 3, money("30")), (1, 1, 1, money("0.0001")), (1, 1, 1, money("1.25")),
+    ]
+
+
 def test_source_profile(golden):
     rows = {r.source_sheet: r for r in profile.source_profile(golden).collect()}
     s1, s2 = rows["S1"], rows["S2"]

@@ -236,14 +236,13 @@ def customer_summary(fact: DataFrame, dates: DataFrame, d_customers: DataFrame)
         F.sum("units").alias("units"),
         F.sum("amount").alias("revenue"),
         F.max("date_id").alias("last_date_id"),
+        F.count_distinct((F.col("date_id") / 100).cast("int")).alias("active_months"),
     )
-    months = customer_months(fact, dates).groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months"))
     cal = dates.select(F.col("date_id").alias("last_date_id"), F.col("full_date").alias("last_invoice_date"))
     zero = F.lit(0)
     return (
         d_customers.select("customer_id", "country_name", "first_invoice_date")
         .join(per_invoice, "customer_id", "left")
-        .join(months, "customer_id", "left")
         .join(F.broadcast(cal), "last_date_id", "left")
         .select(
             "customer_id",
