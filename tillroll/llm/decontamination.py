@@ -5,7 +5,7 @@ placeholders, all other words are lower-cased and lose outer punctuation.
 Windows of the template are hashed and joined with those of the benchmark, so a
 question with other numbers or names still matches. A match counts if the slots
 are consistent: one value of the benchmark stands for one value of the document
-throughout. Windows are also taken without name placeholders, which catches
+throughout an occurrence. Windows are also taken without name placeholders, which catches
 passages whose capitals were changed.
 
 Only windows that hit a fixed-size bitmap of the benchmark's hashes leave the
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 import pyarrow.compute as pc
 
@@ -88,13 +88,13 @@ def template_windows(texts: pa.Array, width: int = WINDOW_WORDS) -> pd.DataFrame
                 open_ += is_slot[starts + k]
             fit = size - open_ >= LITERAL_WORDS
             out.append((owner[starts[fit]], starts[fit], state[fit], size, is_slot))
-    return value, out
+    return value, np.cumsum(counts) - counts, out
 
 
 def _windows(bitmap: np.ndarray | None):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            value, groups = template_windows(batch.column("text"))
+            value, firsts, groups = template_windows(batch.column("text"))
             ids = batch.column("id")
             for owner, starts, state, size, is_slot in groups:
                 if bitmap is not None:
@@ -105,7 +105,7 @@ def _windows(bitmap: np.ndarray | None):
                 offsets = np.arange(0, slots.size + 1, size, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.take(pa.array(owner)), pa.array(starts.astype(np.int64)), pa.array(state.view(np.int64)),
+                        ids.take(pa.array(owner)), pa.array(starts - firsts[owner]), pa.array(state.view(np.int64)),
                         pa.ListArray.from_arrays(offsets, pa.array(slots.ravel().view(np.int64))),
                     ],
                     names=["id", "at", "template", "slots"],
@@ -139,18 +139,27 @@ def leaks(
     hits = texts.mapInArrow(_windows(bitmap), schema).select(F.col("id").alias("key"), "at", "template", F.col("slots").alias("found"))
     joined = hits.join(items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "template", "slots"), "template")
     # Positions of the two streams of windows coincide, so distinct places count.
-    matched = materialize(joined.select("key", "item", "at", "item_at", "slots", "found").distinct())
-    pairs = matched.select("key", "item", F.explode(F.arrays_zip("slots", "found")).alias("s")).where("s.slots <> 0")
+    matched = joined.select("key", "item", "at", "item_at", "slots", "found").distinct()
+    # An occurrence has one start, or several close together if words were put in or left out.
+    start = F.col("at") - F.col("item_at")
+    by_start = Window.partitionBy("key", "item").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(by_start) > WINDOW_WORDS, F.lit(True))
+    placed = matched.withColumn("start", start).withColumn("apart", apart.cast("int"))
+    near = F.sum("apart").over(by_start)
+    scope = lambda name, value: F.struct(F.lit(name).alias("name"), value.cast("long").alias("value"))
+    scopes = F.array(scope("start", F.col("start")), scope("near", F.col("near")), scope("text", F.lit(0)))
+    placed = materialize(placed.withColumn("near", near).withColumn("scope", F.explode(scopes)).drop("start", "apart", "near"))
+    part = ["key", "item", "scope"]
+    pairs = placed.select(*part, F.explode(F.arrays_zip("slots", "found")).alias("s")).where("s.slots <> 0")
     unlike = (
-        pairs.groupBy("key", "item", "s.slots").agg((F.min("s.found") != F.max("s.found")).alias("unlike"))
-        .groupBy("key", "item").agg(F.avg(F.col("unlike").cast("int")).alias("unlike"))
+        pairs.groupBy(*part, "s.slots").agg((F.min("s.found") != F.max("s.found")).alias("unlike"))
+        .groupBy(*part).agg(F.avg(F.col("unlike").cast("int")).alias("unlike"))
     )
     own = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("at").alias("all"))
-    counted = matched.groupBy("key", "item").agg(F.count_distinct("item_at").alias("windows"))
+    counted = placed.groupBy(*part).agg(F.count_distinct("item_at").alias("windows"))
     enough = F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("all"))
-    # A document may hold an item twice, with other values; most slots must still agree.
     consistent = F.coalesce(F.col("unlike"), F.lit(0.0)) <= 0.5
     return (
-        counted.join(own, "item").join(unlike, ["key", "item"], "left").where(enough & consistent)
+        counted.join(own, "item").join(unlike, part, "left").where(enough & consistent)
         .groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"), F.max("windows").alias("windows"))
     )
