@@ -3,9 +3,12 @@
 Words become a template: numbers, units after numbers and names turn into typed
 placeholders, all other words are lower-cased and lose outer punctuation.
 Windows of the template are hashed and joined with those of the benchmark, so a
-question with other numbers or names still matches. A match counts if the slots
-are consistent: one value of the benchmark stands for one value of the document
-throughout an occurrence. Windows are also taken without name placeholders, which catches
+question with other numbers or names still matches. An item shorter than a window
+is one window as a whole, and documents get windows of its length too. Items with
+too few literal words, such as sums and series, match by their exact words.
+
+A match counts if the slots are consistent: one value of the benchmark stands for
+one value of the document throughout an occurrence. Windows are also taken without name placeholders, which catches
 passages whose capitals were changed.
 
 Only windows that hit a fixed-size bitmap of the benchmark's hashes leave the
@@ -41,6 +44,9 @@ UNITS = frozenset(
 _OUTER = ".,;:!?\"'()[]{}<>*_-…“”‘’«»|/\\#&$%"
 _NUMBER = re.compile(r"[-+]?\d[\d.,:/]*")
 _LITERAL, _NUMBER_KIND, _UNIT_KIND, _NAME_KIND = range(4)
+# Ways to choose the words that are slots; the last has none.
+SLOTS = ((_NUMBER_KIND, _UNIT_KIND), (_NUMBER_KIND, _UNIT_KIND, _NAME_KIND), ())
+EXACT = 2
 
 
 def _canonical(word: str) -> tuple[str, int]:
@@ -55,8 +61,13 @@ def _canonical(word: str) -> tuple[str, int]:
     return low, _NAME_KIND if bare[0].isupper() else _LITERAL
 
 
-def template_windows(texts: pa.Array, width: int = WINDOW_WORDS) -> pd.DataFrame:
-    """All windows: row, position, template hash, and the hashed value of each word that is a slot (else 0)."""
+def template_windows(texts: pa.Array, kinds: list[tuple[int, int]] | None):
+    """Hashed words, the first word of each text, and for each kind of window: rows, first words, template hashes, size, slots, way.
+
+    A kind is a way to choose slots (a place in SLOTS) and a number of words. Without
+    kinds the texts are items: those shorter than a window are one window as a whole,
+    and only those without any other window get windows of exact words.
+    """
     found = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = found.flatten().dictionary_encode()
     known = [_canonical(w) for w in coded.dictionary.to_pylist()]
@@ -70,33 +81,36 @@ def template_windows(texts: pa.Array, width: int = WINDOW_WORDS) -> pd.DataFrame
     after_number = np.concatenate([[False], (kind[:-1] == _NUMBER_KIND) & (owner[1:] == owner[:-1])])[: len(kind)]
     kind = np.where((kind == _UNIT_KIND) & ~after_number, _LITERAL, kind)
     counts = np.bincount(owner, minlength=len(found))
-    out = []
-    for slots in ((_NUMBER_KIND, _UNIT_KIND), (_NUMBER_KIND, _UNIT_KIND, _NAME_KIND)):
-        is_slot = np.isin(kind, slots)
+    firsts = np.cumsum(counts) - counts
+    out, matched = [], np.zeros(len(found), bool)
+    items = kinds is None
+    for way, size in [(w, n) for w in range(len(SLOTS)) for n in range(1, WINDOW_WORDS + 1)] if items else kinds:
+        is_slot = np.isin(kind, SLOTS[way])
         token = np.where(is_slot, kind.astype(np.uint64), value)
-        for size, rows in ((width, None), *((n, np.flatnonzero(counts == n)) for n in range(LITERAL_WORDS, width))):
-            # Texts shorter than a window are one window as a whole.
-            starts = np.arange(max(0, len(token) - size + 1))
-            starts = starts[owner[starts] == owner[starts + size - 1]] if len(starts) else starts
-            if rows is not None:
-                starts = starts[np.isin(owner[starts], rows)]
-            if not len(starts):
-                continue
-            state, open_ = np.full(len(starts), size * 8 + len(slots), np.uint64), np.zeros(len(starts), np.int64)
-            for k in range(size):
-                state = mix(state, token[starts + k])
-                open_ += is_slot[starts + k]
-            fit = size - open_ >= LITERAL_WORDS
-            out.append((owner[starts[fit]], starts[fit], state[fit], size, is_slot))
-    return value, np.cumsum(counts) - counts, out
-
-
-def _windows(bitmap: np.ndarray | None):
+        starts = np.arange(max(0, len(token) - size + 1))
+        starts = starts[owner[starts] == owner[starts + size - 1]] if len(starts) else starts
+        if items:
+            fitting = (counts == size) | ((counts > size) & (size == WINDOW_WORDS))
+            starts = starts[(fitting & ~(matched & (way == EXACT)))[owner[starts]]]
+        if not len(starts):
+            continue
+        state, open_ = np.full(len(starts), size * 8 + len(SLOTS[way]), np.uint64), np.zeros(len(starts), np.int64)
+        for k in range(size):
+            state = mix(state, token[starts + k])
+            open_ += is_slot[starts + k]
+        fit = (size - open_ >= LITERAL_WORDS) | (way == EXACT)
+        if way != EXACT:
+            matched[owner[starts[fit]]] = True
+        out.append((owner[starts[fit]], starts[fit], state[fit], size, is_slot, way))
+    return value, firsts, out
+
+
+def _windows(bitmap: np.ndarray | None, kinds: list[tuple[int, int]] | None = None):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            value, firsts, groups = template_windows(batch.column("text"))
+            value, firsts, groups = template_windows(batch.column("text"), kinds)
             ids = batch.column("id")
-            for owner, starts, state, size, is_slot in groups:
+            for owner, starts, state, size, is_slot, way in groups:
                 if bitmap is not None:
                     hit = bitmap[(state & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)]
                     owner, starts, state = owner[hit], starts[hit], state[hit]
@@ -107,8 +121,9 @@ def _windows(bitmap: np.ndarray | None):
                     [
                         ids.take(pa.array(owner)), pa.array(starts - firsts[owner]), pa.array(state.view(np.int64)),
                         pa.ListArray.from_arrays(offsets, pa.array(slots.ravel().view(np.int64))),
+                        pa.array(np.full(len(owner), way)), pa.array(np.full(len(owner), size)),
                     ],
-                    names=["id", "at", "template", "slots"],
+                    names=["id", "at", "template", "slots", "way", "size"],
                 )
 
     return read
@@ -124,10 +139,10 @@ def leaks(
 ) -> DataFrame:
     """(key, items, windows): texts that hold benchmark items, with the items and the most windows of one item.
 
-    ``key`` is ``text_key`` of the text. Null, empty and very short texts hold
+    ``key`` is ``text_key`` of the text. Null and empty texts hold
     nothing. Equal texts are one row; an empty benchmark gives no rows.
     """
-    schema = "id long, at long, template long, slots array<long>"
+    schema = "id long, at long, template long, slots array<long>, way long, size long"
     items = materialize(
         benchmark.where(F.col(item_column).isNotNull())
         .select(F.col(item_column).cast("long").alias("id"), F.col(item_text).alias("text")).mapInArrow(_windows(None), schema)
@@ -135,11 +150,13 @@ def leaks(
     spots = items.select(F.col("template").bitwiseAND((1 << BITMAP_BITS) - 1).alias("spot")).distinct().toPandas()["spot"]
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
     bitmap[spots.to_numpy(np.int64)] = True
+    # At most one kind for each way and length.
+    kinds = [(r["way"], r["size"]) for r in items.select("way", "size").distinct().collect()]
     texts = docs.select(text_key(F.col(text_column)).alias("id"), F.col(text_column).alias("text"))
-    hits = texts.mapInArrow(_windows(bitmap), schema).select(F.col("id").alias("key"), "at", "template", F.col("slots").alias("found"))
-    joined = hits.join(items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "template", "slots"), "template")
+    hits = texts.mapInArrow(_windows(bitmap, kinds), schema).select(F.col("id").alias("key"), "at", "template", F.col("slots").alias("found"))
+    joined = hits.join(items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "template", "slots", "way"), "template")
     # Positions of the two streams of windows coincide, so distinct places count.
-    matched = joined.select("key", "item", "at", "item_at", "slots", "found").distinct()
+    matched = joined.select("key", "item", "at", "item_at", "slots", "found", "way").distinct()
     # An occurrence has one start, or several close together if words were put in or left out.
     start = F.col("at") - F.col("item_at")
     by_start = Window.partitionBy("key", "item").orderBy("start")
@@ -147,7 +164,10 @@ def leaks(
     placed = matched.withColumn("start", start).withColumn("apart", apart.cast("int"))
     near = F.sum("apart").over(by_start)
     scope = lambda name, value: F.struct(F.lit(name).alias("name"), value.cast("long").alias("value"))
-    scopes = F.array(scope("start", F.col("start")), scope("near", F.col("near")), scope("text", F.lit(0)))
+    exact = F.col("way") == EXACT
+    scopes = F.when(exact, F.array(scope("start", F.col("start")))).otherwise(
+        F.array(scope("start", F.col("start")), scope("near", F.col("near")), scope("text", F.lit(0)))
+    )
     placed = materialize(placed.withColumn("near", near).withColumn("scope", F.explode(scopes)).drop("start", "apart", "near"))
     part = ["key", "item", "scope"]
     pairs = placed.select(*part, F.explode(F.arrays_zip("slots", "found")).alias("s")).where("s.slots <> 0")
@@ -156,8 +176,8 @@ def leaks(
         .groupBy(*part).agg(F.avg(F.col("unlike").cast("int")).alias("unlike"))
     )
     own = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("at").alias("all"))
-    counted = placed.groupBy(*part).agg(F.count_distinct("item_at").alias("windows"))
-    enough = F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("all"))
+    counted = placed.groupBy(*part).agg(F.count_distinct("item_at").alias("windows"), F.max("way").alias("way"))
+    enough = F.col("windows") >= F.when(exact, F.col("all")).otherwise(F.least(F.lit(LEAST_WINDOWS), F.col("all")))
     consistent = F.coalesce(F.col("unlike"), F.lit(0.0)) <= 0.5
     return (
         counted.join(own, "item").join(unlike, part, "left").where(enough & consistent)
