@@ -6,10 +6,14 @@ Each function takes a session and the folder that holds the Parquet tables
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, language_model, licenses, quality, secret_scan
+from tillroll.llm import (
+    decontamination, language_id, language_model, licenses, quality, search, secret_scan, toxicity, vector_codes,
+)
 from tillroll.llm import mixture as mixing
 from tillroll.llm import near_duplicates as near
 from tillroll.llm import near_vectors as vectors
@@ -97,3 +101,30 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.text_model(_table(spark, folder, "documents"))
     found = language_id.identify(language_id.page_evidence(_table(spark, folder, "pages")), model)
     return found.withColumnRenamed("id", "page_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the ids."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.train(docs, _table(spark, folder, "labels"), ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings, with their errors, the errors summed by label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(_table(spark, folder, "embeddings"), keep=("label",))
+    digits = F.transform("coded.codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    rows = coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), F.col("coded.error").alias("error"))
+    sums = rows.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.join(sums, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = search.build_index(_table(spark, folder, "documents"))
+    return search.search(index, _table(spark, folder, "benchmark")).withColumnRenamed("id", "doc_id")

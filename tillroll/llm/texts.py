@@ -51,6 +51,11 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat, counts
 
 
+def terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All runs of letters, digits and characters beyond ASCII, with A-Z lower-cased, and their number in each text."""
+    return words(pc.replace_substring_regex(texts, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
+
+
 def hash_words(flat: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     coded = flat.dictionary_encode()
