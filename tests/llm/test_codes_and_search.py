@@ -122,8 +122,8 @@ def test_toxicity_on_held_out_texts(spark):
         rows.append((k, " ".join(text), toxic if k % 7 else None))
     docs = spark.createDataFrame([r[:2] for r in rows] + [(None, "grub"), (9000, None), (9001, ""), (9002, "word1 " * 50000 + "grub")], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows] + [(None, 1), (9000, 0)], "doc_id long, toxic int")
-    for size in (10**7, 40_000):
-        model = toxicity.train(docs, labels, F.col("doc_id") < 1000, group_features=size)
+    for size in (10**7, 90_000):
+        model = toxicity.train(docs, labels, F.col("doc_id") < 1000, group_bytes=size)
         assert len(model.features) < 2000
         got = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("score")).collect()}
         held = [(got[k] >= 0.5) == bool(t) for k, _, t in rows if k >= 1000 and t is not None and not (t and k % 3 == 2)]

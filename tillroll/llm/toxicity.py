@@ -5,9 +5,9 @@ word or two left out). Every feature has a learning rate of its own, which falls
 with the gradients that it has seen, and an L1 penalty keeps the weight of most
 features at exactly zero, so that the model is small enough to go to every task.
 
-All labelled texts are learned from. They are dealt at random into groups of
-bounded size, each group trains a model in a single task, and the model used is
-the mean of theirs.
+Labelled texts, up to a given number, are dealt at random into groups of bounded
+size, each group trains a model in a single task, and the model used is the mean of
+theirs.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.llm.texts import array_slices, hash_words, mix, terms
 from tillroll.session import discard, materialize
@@ -27,8 +26,10 @@ from tillroll.session import discard, materialize
 FEATURE_BITS = 20
 # Words left out between the two words of a pair.
 SKIPS = (0, 1, 2)
-# One task learns from about this many features of texts, 40 MB, and never from fewer than one text.
-GROUP_FEATURES = 10_000_000
+# About as many labelled texts as this are learned from at most, chosen by a hash of their ids.
+LEARNED_TEXTS = 100_000
+# One task learns from texts of about this many bytes, and from one text at least.
+GROUP_BYTES = 32 << 20
 PASSES = 3
 RATE = 2.0
 L1 = 8.0
@@ -54,16 +55,6 @@ def _distinct(owner: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys >> FEATURE_BITS, keys & ((1 << FEATURE_BITS) - 1)
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _features(texts: pa.Array) -> pa.Array:
-    parts = []
-    for part in array_slices(texts):
-        owner, spots = _distinct(*occurrences(part))
-        offsets = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
-        parts.append(pa.ListArray.from_arrays(offsets, pa.array(spots.astype(np.int32))))
-    return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
-
-
 def _probability(logit):
     return 1 / (1 + np.exp(-np.clip(logit, -35, 35)))
 
@@ -91,7 +82,11 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, passes: int = PASSES) -> np.n
 
 def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["id", "toxic"])
-    learned = fit(rows["features"].tolist(), rows["toxic"].to_numpy(np.float64))
+    texts = []
+    for part in array_slices(pa.array(rows["text"], pa.string())):
+        owner, spots = _distinct(*occurrences(part))
+        texts += np.split(spots.astype(np.int32), np.searchsorted(owner, np.arange(1, len(part))))
+    learned = fit(texts, rows["toxic"].to_numpy(np.float64))
     some = np.flatnonzero(learned)
     return pd.DataFrame({"feature": some, "weight": learned[some]})
 
@@ -106,29 +101,33 @@ class Model:
 
 def train(
     docs: DataFrame, labels: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text",
-    label_column: str = "toxic", group_features: int = GROUP_FEATURES,
+    label_column: str = "toxic", learned_texts: int = LEARNED_TEXTS, group_bytes: int = GROUP_BYTES,
 ) -> Model | None:
     """Learn from ``labels``, which hold 1 for toxic and 0 for other texts by id.
 
-    Only ids for which the condition ``learn`` holds are used. Null ids and labels
+    Only ids for which the condition ``learn`` holds are used, and about
+    ``learned_texts`` of them at most. Null ids and labels
     teach nothing; of several labels the largest holds; a null text is an empty
-    one. Rows of ``docs`` that share an id are all learned from. Without any
-    labelled text there is no model.
+    one. Rows of ``docs`` that share an id are all learned from. Without any labelled
+    text there is no model.
     """
-    known = labels.where(F.col(label_column).isNotNull() & learn).groupBy(F.col(id_column).alias("id")).agg(
+    known = materialize(labels.where(F.col(label_column).isNotNull() & learn).groupBy(F.col(id_column).alias("id")).agg(
         F.max(label_column).cast("double").alias("toxic")
-    )
-    texts = docs.where(learn).select(F.col(id_column).alias("id"), _features(F.col(text_column)).alias("features"))
-    rows = materialize(texts.join(known, "id"))
-    total = rows.agg(F.sum(F.size("features") + F.lit(1).cast("long"))).first()[0]
+    ))
+    texts = docs.where(learn).select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    spot = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    chosen = known.where(spot < int((1 << 30) * min(1.0, learned_texts / max(known.count(), 1))))
+    # Two numbers for each of at most about ``learned_texts`` ids.
+    rows = texts.join(F.broadcast(chosen), "id")
+    total = rows.agg(F.sum(F.octet_length("text") + F.lit(1).cast("long"))).first()[0]
     if not total:
         return None
-    groups = -(-total // group_features)
-    group = F.pmod(F.xxhash64("id", F.size("features"), F.lit(7)), F.lit(groups))
+    groups = -(-total // group_bytes)
+    group = F.pmod(F.xxhash64("id", "text"), F.lit(groups))
     fitted = rows.withColumn("group", group).groupBy("group").applyInPandas(_fit_group, "feature long, weight double")
     # No more rows than there are features, whatever the number of texts.
     learned = fitted.groupBy("feature").agg((F.sum("weight") / groups).alias("weight")).orderBy("feature").toPandas()
-    discard(rows)
+    discard(known)
     return Model(learned["feature"].to_numpy(np.int64), learned["weight"].to_numpy(np.float64))
 
 
