@@ -123,6 +123,16 @@ class TableStore:
             "layer string, table_name string, rows bigint",
         )
 
+    def prepare_partitions(
+        self, layer: str, table: str, df: DataFrame, column: str, run_id: str
+    ) -> list[tuple[str, str, str, int]]:
+        """Write ``df`` partitioned by ``column``; returns what :meth:`commit` needs to make each partition current."""
+        base = f"{self.root}/run={run_id}/{layer}/{table}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(base)
+        stored = self.spark.read.schema(T.StructType([df.schema[column]])).parquet(base)
+        counts = stored.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
+        return [(layer, f"{table}/{column}={r[column]}", f"{base}/{column}={r[column]}", r.rows) for r in counts]
+
     def publish_partitions(
         self, layer: str, table: str, df: DataFrame, column: str, run_id: str | None = None
     ) -> DataFrame:
@@ -132,13 +142,17 @@ class TableStore:
         rewrites only what it touched. Returns (partition, rows).
         """
         run_id = run_id or new_run_id()
-        base = f"{self.root}/run={run_id}/{layer}/{table}"
-        counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).collect()
-        df.write.mode("errorifexists").partitionBy(column).parquet(base)
-        entries = [(layer, f"{table}/{column}={r[column]}", f"{base}/{column}={r[column]}", r.rows) for r in counts]
+        entries = self.prepare_partitions(layer, table, df, column, run_id)
         if entries:
             self.commit(run_id, entries)
-        return self.spark.createDataFrame([(str(r[column]), int(r.rows)) for r in counts], "partition string, rows bigint")
+        return self.spark.createDataFrame(
+            [(name.split("=", 1)[1], int(n)) for _, name, _, n in entries], "partition string, rows bigint"
+        )
+
+    def partitions(self, layer: str, table: str) -> dict[str, int]:
+        """The current partitions of a partitioned table, as ``column=value``, with their rows."""
+        found = self.current().where((F.col("layer") == layer) & F.col("table_name").startswith(f"{table}/"))
+        return {r.table_name.split("/", 1)[1]: r.rows for r in found.collect()}
 
     def read_partitioned(
         self, layer: str, table: str, schema: T.StructType, partitions: list[str] | None = None
