@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import profile, quality
 from tillroll.operators.cleaning import DATE_FLOOR
-from tillroll.plans import direct, metrics, reports
+from tillroll.plans import baskets, direct, forecast, history, metrics, reports, returns
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
 from tillroll.plans.warehouse import Warehouse
+from tillroll.session import materialize
 
 # Load time stamped on tables a run builds when the caller gives none.
 DEFAULT_LOADED_AT = dt.datetime(2024, 3, 10, 6, 0, 0)
@@ -366,3 +367,36 @@ def cancellation_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def product_first_sale(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
     return reports.product_first_sale(wh.fact(), wh.dates(), wh.marts["d_products"])
+
+
+# Purchases and deliveries
+
+
+def returns_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.returns_to_sales(returns.match_returns(returns.sold_and_returned(invoice_rows(spark, folder))))
+
+
+def monthly_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    lines = materialize(returns.sold_and_returned(invoice_rows(spark, folder)))
+    return returns.monthly_net_revenue(lines, returns.match_returns(lines))
+
+
+def product_associations(spark: SparkSession, folder: str, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
+    return baskets.product_associations(warehouse(spark, folder).staging, min_support)
+
+
+def customer_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    staging = warehouse(spark, folder).staging
+    return baskets.recommendations(staging, baskets.product_associations(staging), k)
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.dimension_history(warehouse(spark, folder).staging)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return history.load_audit(invoice_rows(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.product_demand_forecast(warehouse(spark, folder).staging)
