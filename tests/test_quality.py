@@ -52,7 +52,7 @@ def test_invoice_with_two_customers_publishes_nothing(spark, workdir):
     assert len(first) == 11 and first[("marts", "f_transactions")] == 7
     # Made-up change: invoice 1004 now also names customer 1, so one invoice has two customers.
     bad_rows = [r if r[1] != "1004" else (r[0], "1001", *r[2:]) for r in GOLDEN]
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="more than one customer"):
         wh_plan.warehouse_build(raw_frame(spark, bad_rows), store, exports, LOADED_AT)
     assert store.read("marts", "f_transactions").count() == 7
     assert store.read("ods", "invoices").count() == 6
@@ -75,10 +75,18 @@ def test_line_amount_overflow_fails(spark):
     # Made-up line whose amount exceeds decimal(14,4).
     rows = [("S", "1", "A", "D", "1000000", "2010-01-01 10:00:00", "10000", "1", "UK")]
     wh = wh_plan.Warehouse(raw_frame(spark, rows), LOADED_AT)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
         wh.ods["invoice_lines"].collect()
 
 
+def test_foreign_keys_of_a_table_in_one_report(spark):
+    child = spark.createDataFrame([(1, "a"), (2, "b"), (2, None), (None, "c"), (3, "a")], "n int, t string")
+    numbers, texts = spark.createDataFrame([(1,), (3,)], "id int"), spark.createDataFrame([("a",), ("2",)], "t string")
+    keys = [quality.ForeignKey(["n"], numbers, ["id"], "n"), quality.ForeignKey(["t"], texts, ["t"], "t")]
+    report = quality.check_foreign_keys(child, "c", keys)
+    assert {r.constraint_name: r.violations for r in report.collect()} == {"n": 2, "t": 2}
+
+
 def test_no_input_rows_gives_empty_tables(spark):
     wh = wh_plan.Warehouse(raw_frame(spark, []), LOADED_AT)
     assert wh.marts["d_dates"].count() == 0

@@ -54,10 +54,22 @@ def test_each_version_reads_by_its_plain_path(spark, workdir):
 
 def test_failed_export_publishes_nothing(spark, golden, workdir):
     store, exports = TableStore(spark, f"{workdir}/store"), TableStore(spark, f"{workdir}/exports")
-    exports.write("one", "marts", "d_dates", spark.range(1).toDF("x"))
+    exports.write("one", "exports", "d_dates", spark.range(1).toDF("x"))
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         warehouse_build(golden, store, exports, LOADED_AT, strict=False, run_id="one")
-    assert store.commits().isEmpty() and exports.commits().isEmpty()
+    assert store.commits().isEmpty()
+
+
+def test_store_and_exports_become_current_together(spark, golden, workdir, monkeypatch):
+    store, exports = TableStore(spark, f"{workdir}/store"), TableStore(spark, f"{workdir}/exports")
+    warehouse_build(golden, store, exports, LOADED_AT, strict=False)
+    before = {(r.layer, r.table_name): r.path for r in store.current().collect()}
+    assert before[("exports", "f_transactions")].startswith(f"{workdir}/exports/")
+    assert store.read("exports", "f_transactions").count() == store.read("marts", "f_transactions").count() == 7
+    monkeypatch.setattr(store, "commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        warehouse_build(golden.limit(2), store, exports, LOADED_AT, strict=False)
+    assert {(r.layer, r.table_name): r.path for r in store.current().collect()} == before
 
 
 def test_metrics_over_published_marts(spark, golden, workdir):

@@ -10,6 +10,7 @@ table run as a single aggregate pass.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,36 @@ def check_primary_key(df: DataFrame, table: str, cols: list[str], name: str | No
     )
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """Columns of a table whose values must occur in a parent table."""
+
+    cols: list[str]
+    parent: DataFrame
+    parent_cols: list[str]
+    name: str
+
+
+def check_foreign_keys(child: DataFrame, table: str, keys: list[ForeignKey]) -> DataFrame:
+    """Child rows with a non-NULL key that no parent row has, one report row per foreign key.
+
+    One scan serves all foreign keys of a table: each row gives its value of every key,
+    as text, and values are counted before anything moves, so a key that holds a large
+    share of the child rows reaches the anti-join as a single row.
+    """
+    value = lambda cols: F.array(*[F.col(c).cast("string") for c in cols])
+    present = lambda cols: ~F.exists(value(cols), lambda v: v.isNull())
+    tagged = F.array(*[F.when(present(k.cols), F.struct(F.lit(i).alias("key"), value(k.cols).alias("value"))) for i, k in enumerate(keys)])
+    counted = child.select(F.explode(F.array_compact(tagged)).alias("k")).groupBy("k.key", "k.value").agg(F.count(F.lit(1)).alias("_n"))
+    parents = [k.parent.select(F.lit(i).alias("key"), value(k.parent_cols).alias("value")) for i, k in enumerate(keys)]
+    orphans = counted.join(reduce(DataFrame.union, parents), ["key", "value"], "left_anti")
+    sums = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("key") == i, F.col("_n"))), F.lit(0)).alias(f"c{i}") for i in range(len(keys))])
+    rows = ", ".join(f"'{k.name}', c{i}" for i, k in enumerate(keys))
+    return sums.selectExpr(f"stack({len(keys)}, {rows}) as (constraint_name, violations)").select(
+        F.lit(table).alias("table_name"), "constraint_name", F.lit("foreign_key").alias("kind"), F.col("violations").cast("bigint")
+    )
+
+
 def check_foreign_key(
     child: DataFrame,
     table: str,
@@ -89,22 +120,8 @@ def check_foreign_key(
     parent_cols: list[str] | None = None,
     name: str | None = None,
 ) -> DataFrame:
-    """Child rows with a non-NULL key that no parent row has.
-
-    Child keys are counted first (partial aggregation on the map side), so a
-    key that holds a large share of the child rows reaches the anti-join as a
-    single row instead of a hot partition.
-    """
-    parent_cols = parent_cols or cols
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).distinct()
-    child_keys = child.select(*cols).dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    orphans = child_keys.join(keys, cols, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(name or ",".join(cols)).alias("constraint_name"),
-        F.lit("foreign_key").alias("kind"),
-        "violations",
-    )
+    """Child rows with a non-NULL key that no parent row has."""
+    return check_foreign_keys(child, table, [ForeignKey(cols, parent, parent_cols or cols, name or ",".join(cols))])
 
 
 def union_reports(reports: list[DataFrame]) -> DataFrame:
@@ -152,8 +169,7 @@ def validate(tables: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
             reports.append(check_primary_key(df, spec.name, spec.primary_key))
         for u in spec.unique:
             reports.append(check_unique(df, spec.name, u))
-        for cols, parent, parent_cols in spec.foreign_keys:
-            reports.append(
-                check_foreign_key(df, spec.name, cols, tables[parent], parent_cols, f"{','.join(cols)}->{parent}")
-            )
+        if spec.foreign_keys:
+            keys = [ForeignKey(cols, tables[p], parent_cols, f"{','.join(cols)}->{p}") for cols, p, parent_cols in spec.foreign_keys]
+            reports.append(check_foreign_keys(df, spec.name, keys))
     return union_reports(reports)

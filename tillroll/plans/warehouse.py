@@ -28,6 +28,8 @@ from tillroll.sources.layers import SourceMissing, TableStore, new_run_id, path_
 
 RAW_TABLE = "raw_invoice_lines"
 STAGING_TABLE = "stg_invoice_lines"
+# Where the commit record of a run lists the folders of its exported marts.
+EXPORT_LAYER = "exports"
 QUARANTINE_TABLE = "rejected_invoice_lines"
 
 
@@ -161,21 +163,45 @@ class _Lazy:
         return len(self._names)
 
 
+class _Run:
+    """Tables of some layers, each written once into the store and current only after :meth:`publish`."""
+
+    def __init__(self, store: TableStore, layers: set[str], run_id: str | None = None):
+        self.store, self.layers, self.run_id = store, layers, run_id or new_run_id()
+        self.written: dict[tuple[str, str], str] = {}
+
+    def sink(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and return its stored copy; tables of other layers are only kept for this run."""
+        if layer not in self.layers:
+            return _materialize_unkeyed(layer, name, df)
+        path = self.written[(layer, name)] = self.store.write(self.run_id, layer, name, df)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def publish(self, more: list[tuple[str, str, str, int]] = ()) -> dict[tuple[str, str], int]:
+        """Commit all written tables, and ``more`` entries, in one step; returns the rows of each table."""
+        counts = _row_counts(self.store.spark, self.written)
+        self.store.commit(self.run_id, [(*key, path, counts[key]) for key, path in self.written.items()] + list(more))
+        return counts
+
+
+def _by_table(spark, counts: dict[tuple[str, str], int]) -> DataFrame:
+    return spark.createDataFrame([(name, rows) for (_, name), rows in counts.items()], "table_name string, rows bigint")
+
+
 def ods_build(raw: DataFrame, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Build, validate and publish the five normalized tables together."""
-    wh = Warehouse(raw, loaded_at)
+    run = _Run(store, {"ods"})
+    wh = Warehouse(raw, loaded_at, sink=run.sink)
     quality.enforce(quality.validate(dict(wh.ods.items()), ods_plan.specs()))
-    out = store.publish({("ods", n): df for n, df in wh.ods.items()})
-    return out.select("table_name", "rows")
+    return _by_table(raw.sparkSession, run.publish())
 
 
 def marts_build(ods, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Build, validate and publish the four marts together from a normalized layer."""
-    built = marts_plan.build(dict(ods.items()), loaded_at)
-    built = {n: materialize(df) for n, df in built.items()}
+    run = _Run(store, {"marts"})
+    built = {n: run.sink("marts", n, df) for n, df in marts_plan.build(dict(ods.items()), loaded_at).items()}
     quality.enforce(quality.validate(built, marts_plan.specs()))
-    out = store.publish({("marts", n): df for n, df in built.items()})
-    return out.select("table_name", "rows")
+    return _by_table(store.spark, run.publish())
 
 
 def export_marts(marts: dict[str, DataFrame], exports: TableStore, run_id: str | None = None) -> DataFrame:
@@ -197,32 +223,26 @@ def warehouse_build(
 
     Every table is written once into this run's version folders, and later
     layers are built from those stored copies (staging reads the stored raw
-    table). The exports are written before anything is committed. ``extra`` tables, such as a source profile, are written first and
-    published in the same commit. Constraints are checked on the stored copies
-    and only then is the run committed, so a failure publishes nothing and
-    earlier output stays current. Returns (layer, table_name, rows) for the
-    eleven warehouse tables.
+    table). ``extra`` tables, such as a source profile, are written first. The
+    exports are written under the root of ``exports``.
+
+    Constraints are checked on the stored copies, and only then does one commit
+    record of ``store`` make all of it current, so a failure publishes nothing
+    and earlier output stays. That record names the folders of the exports in
+    the layer ``exports``. Returns (layer, table_name, rows) for the eleven
+    warehouse tables.
     """
-    run_id = run_id or new_run_id()
-    written: dict[tuple[str, str], str] = {}
-
-    def sink(layer: str, name: str, df: DataFrame) -> DataFrame:
-        written[(layer, name)] = store.write(run_id, layer, name, df)
-        return df.sparkSession.read.schema(df.schema).parquet(written[(layer, name)])
-
+    run = _Run(store, {"raw", "staging", "ods", "marts", *(layer for layer, _ in extra or {})}, run_id)
     for (layer, name), df in (extra or {}).items():
-        sink(layer, name, df)
-    stored_raw = sink("raw", RAW_TABLE, raw)
-    wh = Warehouse(stored_raw, loaded_at, strict=strict, sink=sink)
+        run.sink(layer, name, df)
+    wh = Warehouse(run.sink("raw", RAW_TABLE, raw), loaded_at, strict=strict, sink=run.sink)
     report = wh.constraint_report()
-    sink("marts", "d_products", wh.d_products)
+    run.sink("marts", "d_products", wh.d_products)
     quality.enforce(report)
-    counts = _row_counts(raw.sparkSession, written)
-    exported = exports.prepare({("marts", n): df for n, df in wh.marts.items()}, run_id)
-    store.commit(run_id, [(layer, name, path, counts[(layer, name)]) for (layer, name), path in written.items()])
-    exports.commit(run_id, exported)
+    exported = exports.prepare({(EXPORT_LAYER, n): df for n, df in wh.marts.items()}, run.run_id)
+    counts = run.publish(exported)
     return raw.sparkSession.createDataFrame(
-        [(layer, name, counts[(layer, name)]) for (layer, name) in written if (layer, name) not in (extra or {})],
+        [(layer, name, rows) for (layer, name), rows in counts.items() if (layer, name) not in (extra or {})],
         "layer string, table_name string, rows bigint",
     )
 
@@ -241,9 +261,10 @@ def _row_counts(spark, written: dict[tuple[str, str], str]) -> dict[tuple[str, s
 
 def staging_build(raw: DataFrame, store: TableStore, strict: bool = False) -> DataFrame:
     """Build staging, check NOT NULL and the three row rules, then publish it; returns the published table."""
-    wh = Warehouse(raw, dt.datetime(1970, 1, 1), strict=strict)
+    run = _Run(store, {"staging"})
+    wh = Warehouse(raw, dt.datetime(1970, 1, 1), strict=strict, sink=run.sink)
     quality.enforce(quality.validate({STAGING_TABLE: wh.staging}, staging_specs()))
-    store.publish({("staging", STAGING_TABLE): wh.staging})
+    run.publish()
     return store.read("staging", STAGING_TABLE, schemas.STAGING)
 
 
