@@ -5,10 +5,12 @@ placeholders, all other words are lower-cased and lose outer punctuation.
 Windows of the template are hashed and joined with those of the benchmark, so a
 question with other numbers or names still matches. An item shorter than a window
 is one window as a whole, and documents get windows of its length too. Items with
-too few literal words, such as sums and series, match by their exact words.
+too few literal words, such as sums and series, match by their exact words. An item of one
+or two words says too little about a text and is never reported; ``too_short`` lists those.
 
-A match counts if the slots are consistent: one value of the benchmark stands for
-one value of the document throughout an occurrence. Windows are also taken without name placeholders, which catches
+A match counts if it covers half of the item and its slots are consistent: throughout an
+occurrence, values of the benchmark and of the document stand for each other one to one.
+A verbatim half is a match as well. Windows are also taken without name placeholders, which catches
 passages whose capitals were changed.
 
 Only windows that hit a fixed-size bitmap of the benchmark's hashes leave the
@@ -35,6 +37,10 @@ WINDOW_WORDS = 8
 LITERAL_WORDS = 4
 # Windows of one item that a leak has at least; items with fewer windows need all of theirs.
 LEAST_WINDOWS = 3
+# The share of an item's windows that a leak has.
+LEAST_SHARE = 0.5
+# Items of fewer words are too short to tell.
+ITEM_WORDS = 3
 BITMAP_BITS = 22
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec min h hr hrs day days week weeks month months year years "
@@ -98,7 +104,7 @@ def template_windows(texts: pa.Array, kinds: list[tuple[int, int]] | None):
         for k in range(size):
             state = mix(state, token[starts + k])
             open_ += is_slot[starts + k]
-        fit = (size - open_ >= LITERAL_WORDS) | (way == EXACT)
+        fit = (size - open_ >= LITERAL_WORDS) | ((way == EXACT) & (size >= ITEM_WORDS))
         if way != EXACT:
             matched[owner[starts[fit]]] = True
         out.append((owner[starts[fit]], starts[fit], state[fit], size, is_slot, way))
@@ -170,16 +176,29 @@ def leaks(
     )
     placed = materialize(placed.withColumn("near", near).withColumn("scope", F.explode(scopes)).drop("start", "apart", "near"))
     part = ["key", "item", "scope"]
-    pairs = placed.select(*part, F.explode(F.arrays_zip("slots", "found")).alias("s")).where("s.slots <> 0")
-    unlike = (
-        pairs.groupBy(*part, "s.slots").agg((F.min("s.found") != F.max("s.found")).alias("unlike"))
-        .groupBy(*part).agg(F.avg(F.col("unlike").cast("int")).alias("unlike"))
+    pairs = placed.select(*part, F.explode(F.arrays_zip("slots", "found")).alias("s")).where("s.slots <> 0").distinct()
+    one_to_one = pairs.groupBy(*part).agg(
+        ((F.count(F.lit(1)) == F.size(F.collect_set("s.slots"))) & (F.count(F.lit(1)) == F.size(F.collect_set("s.found")))).alias("one_to_one")
     )
     own = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("at").alias("all"))
-    counted = placed.groupBy(*part).agg(F.count_distinct("item_at").alias("windows"), F.max("way").alias("way"))
-    enough = F.col("windows") >= F.when(exact, F.col("all")).otherwise(F.least(F.lit(LEAST_WINDOWS), F.col("all")))
-    consistent = F.coalesce(F.col("unlike"), F.lit(0.0)) <= 0.5
+    counted = placed.groupBy(*part).agg(
+        F.count_distinct("item_at").alias("windows"), F.max("way").alias("way"),
+        F.count_distinct(F.when(F.col("slots") == F.col("found"), F.col("item_at"))).alias("verbatim"),
+    )
+    least = F.greatest(F.least(F.lit(LEAST_WINDOWS), F.col("all")), F.ceil(F.col("all") * LEAST_SHARE))
+    enough = F.col("windows") >= F.when(exact, F.col("all")).otherwise(least)
+    consistent = F.coalesce("one_to_one", F.lit(True)) | (F.col("verbatim") >= least)
     return (
-        counted.join(own, "item").join(unlike, part, "left").where(enough & consistent)
+        counted.join(own, "item").join(one_to_one, part, "left").where(enough & consistent)
         .groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items"), F.max("windows").alias("windows"))
     )
+
+
+def too_short(benchmark: DataFrame, item_text: str = "text") -> DataFrame:
+    """The benchmark items that have too few words to be looked for."""
+
+    @F.arrow_udf("int")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([sum(bool(_canonical(w)[0]) for w in (t or "").split()) for t in texts.to_pylist()], pa.int32())
+
+    return benchmark.where(words(F.col(item_text)) < ITEM_WORDS)

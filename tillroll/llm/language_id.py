@@ -28,7 +28,8 @@ MOST_LETTERS = 200.0
 DECLARED_TRUST = 0.9
 SUFFIX_TRUST = 0.6
 SMOOTHING = 5.0
-_TAGS = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", re.S | re.I)
+# What is never closed lasts to the end, so that no part of a page is searched twice.
+_TAGS = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>?|&#?\w{1,32};", re.S | re.I)
 
 
 def _features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +88,7 @@ def _likelihoods(model: pd.DataFrame):
 def page_evidence(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """What a web page says about its language: id, text, markup, declared, suffix, host, domain."""
     host = F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
-    declared = F.lower(F.regexp_extract(F.col(html_column), r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    declared = F.lower(F.regexp_extract(F.col(html_column), r"(?i)<html[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
     return pages.select(
         F.col(id_column).cast("long").alias("id"), F.col(html_column).alias("text"), F.lit(True).alias("markup"),
         F.nullif(declared, F.lit("")).alias("declared"), F.nullif(F.substring_index(host, ".", -1), F.lit("")).alias("suffix"),
@@ -100,9 +101,12 @@ def identify(evidence: DataFrame, model: pd.DataFrame) -> DataFrame:
 
     Missing evidence says nothing: a null or empty text, a missing declaration, a
     suffix that is no language's, a row without a host. Ties go to the language
-    that is first by name. Repeated rows get equal answers.
+    that is first by name. Repeated rows get equal answers. A model without languages
+    names none.
     """
     languages = model.index.tolist()
+    if not languages:
+        return evidence.select("id", F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"))
     schema = "id long, declared string, suffix string, host string, domain string, text_log array<double>"
     rows = materialize(evidence.select("id", "declared", "suffix", "host", "domain", "text", "markup").mapInArrow(_likelihoods(model), schema))
 

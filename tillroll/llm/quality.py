@@ -1,9 +1,14 @@
 """Text quality by positive-unlabelled learning.
 
-Trusted positives and unlabelled web text train a small network. The risk of
-the unseen negatives is the risk of the unlabelled text less the share that
-positives have in it, given by an estimated class prior. That difference is
-kept from going below zero, which is where such models start to overfit.
+Trusted positives and unlabelled web text train a small network; nobody has to label
+bad texts. The risk of the unseen negatives is the risk of the unlabelled text less the
+share that positives have in it, the class prior. That difference is kept from going
+below zero, which is where such models start to overfit.
+
+The prior is estimated from the same two samples. A first network learns to tell
+positives from unlabelled text. Above any of its scores there are at least as many
+unlabelled texts as the positives among them, so the smallest ratio of the two shares
+bounds the prior from above, and closely where bad texts hardly occur.
 
 Features describe the form of a text only: kinds of characters, word lengths,
 punctuation and repetition.
@@ -22,8 +27,12 @@ from pyspark.sql import types as T
 
 from tillroll.llm.texts import array_slices
 
-# Rows of either kind, positive and unlabelled, that training reads at most.
+# Training reads about this many texts of either kind, positive and unlabelled, at most; all texts are scored.
 SAMPLE_ROWS = 20_000
+# Assumed only to rank texts before the prior is known.
+FIRST_PRIOR = 0.5
+# A prior a little too low costs little; one a little too high lets bad text pass.
+PRIOR_MARGIN = 0.97
 HIDDEN = 16
 STEPS = 400
 
@@ -123,6 +132,21 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return Model(centre, scale, weights)
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives in the unlabelled texts, judged on the half of either sample that a first network has not seen."""
+    halves = lambda rows: (rows[::2], rows[1::2]) if len(rows) > 1 else (rows, rows)
+    (seen_positive, positive), (seen, unlabelled) = halves(positive), halves(unlabelled)
+    model = fit(seen_positive, seen, FIRST_PRIOR)
+    good, every = np.sort(model.score(positive)), np.sort(model.score(unlabelled))
+    above = lambda scores: 1 - np.searchsorted(scores, good) / len(scores)
+    # Small shares are uncertain; what chance may add to them is added to the ratio.
+    doubt = np.sqrt(np.log(20) / 2) * (len(good) ** -0.5 + len(every) ** -0.5)
+    share = above(good)
+    bound = (above(every) + doubt) / share
+    best = bound.argmin()
+    return float(np.clip(PRIOR_MARGIN * above(every)[best] / share[best], 0.01, 0.99))
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _features(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([_as_lists(features(part)) for part in array_slices(texts)] or [pa.array([], pa.list_(pa.float64()))])
@@ -148,22 +172,19 @@ def train(
     docs: DataFrame, labels: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text",
     label_column: str = "quality", sample_rows: int = SAMPLE_ROWS,
 ) -> Model | None:
-    """Learn from ``labels``, which hold 1 for good and 0 for bad texts by id.
+    """Learn from the texts that ``labels`` marks as good (1) by id; other labels are not read.
 
-    Only ids for which the condition ``learn`` holds are used. Of those, rows
-    labelled 1 are the trusted positives, any texts are the unlabelled sample,
-    and the mean label estimates the class prior. Without positives there is no
-    model. Null ids are not learned from; of several labels the largest holds.
+    Only ids for which the condition ``learn`` holds are used: those marked as good
+    are the trusted positives, and all of them the unlabelled texts. Of either kind
+    about ``sample_rows`` are read at most, chosen by a hash of the id. Without
+    positives there is no model. Null ids are not learned from.
     """
-    known = labels.where(F.col(label_column).isNotNull() & learn).groupBy(F.col(id_column).alias("id")).agg(
-        F.max(label_column).alias("label")
-    )
-    prior = known.agg(F.avg("label")).first()[0]
+    known = labels.where((F.col(label_column) == 1) & learn).select(F.col(id_column).alias("id")).distinct()
     texts = docs.where(learn & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # At most about ``sample_rows`` ids, so small enough to broadcast at any size of the corpus.
-    trusted = F.broadcast(_sampled(known.where("label = 1").select("id"), sample_rows))
+    trusted = F.broadcast(_sampled(known, sample_rows))
     positive, unlabelled = _to_numpy(texts.join(trusted, "id", "left_semi")), _to_numpy(_sampled(texts, sample_rows))
-    return fit(positive, unlabelled, prior) if len(positive) else None
+    return fit(positive, unlabelled, class_prior(positive, unlabelled)) if len(positive) else None
 
 
 def quality(text: Column, model: Model | None) -> Column:

@@ -45,6 +45,7 @@ RULES = (
 )
 
 _MOST_STRINGS = 32
+PIECE_CHARACTERS = 1024
 
 
 def _literals(parts: list) -> list[set[str] | None]:
@@ -118,6 +119,15 @@ def candidates(index: DataFrame, queries: dict[str, list[list[list[str]]]]) -> D
     return gathered.select("key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _running(values: Column, combine) -> Column:
+    """What ``combine`` makes of each element and all before it, in as many passes as the length has binary digits.
+
+    The second argument of ``combine`` is null where nothing is before.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda done, step: F.transform(done, lambda x, k: combine(x, F.get(done, k - step))))
+
+
 def matches(text: Column, rule: Rule, order: int) -> Column:
     """Leftmost non-overlapping matches as structs (start, order, end, kind, secret), in code points."""
     pattern = F.lit(rule.pattern)
@@ -126,14 +136,21 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
     parts = F.struct(
         F.split(text, rule.pattern, -1).alias("gaps"), whole.alias("whole"), values.alias("values")
     )
-    length = lambda items, n: F.aggregate(F.slice(items, 1, n), F.lit(0), lambda total, x: total + F.length(x))
-    # One element, so that the expressions are searched once and not for every match.
-    rows = F.transform(F.array(parts), lambda p: F.transform(
+    # Arrays of one element, so that what stands in them is computed once and not for every match.
+    placed = F.transform(F.array(parts), lambda p: F.struct(
+        p["whole"].alias("whole"), p["values"].alias("values"),
+        F.transform(p["whole"], lambda match, k: F.length(F.get(p["gaps"], k)) + F.length(match)).alias("sizes"),
+    ))
+    ended = F.transform(placed, lambda p: F.struct(
+        p["whole"].alias("whole"), p["values"].alias("values"),
+        _running(p["sizes"], lambda x, before: x + F.coalesce(before, F.lit(0))).alias("ends"),
+    ))
+    rows = F.transform(ended, lambda p: F.transform(
         p["whole"],
         lambda match, k: F.struct(
-            (length(p["gaps"], k + 1) + length(p["whole"], k)).alias("start"),
+            (F.get(p["ends"], k) - F.length(match)).alias("start"),
             F.lit(order).alias("order"),
-            (length(p["gaps"], k + 1) + length(p["whole"], k + 1)).alias("end"),
+            F.get(p["ends"], k).alias("end"),
             F.lit(rule.kind).alias("kind"),
             match.alias("secret"),
             F.length(F.get(p["values"], k)).alias("size"),
@@ -143,15 +160,15 @@ def matches(text: Column, rule: Rule, order: int) -> Column:
     return F.transform(long_enough, lambda m: F.struct(*[m[c].alias(c) for c in ("start", "order", "end", "kind", "secret")]))
 
 
-def find_secrets(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The input rows with ``secrets``: an array of (start, order, end, kind, secret) by start and rule order.
+def find_secrets(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES, name: str = "secrets") -> DataFrame:
+    """The input rows with ``secrets``, or another ``name``: an array of (start, order, end, kind, secret) by start and rule order.
 
     Offsets count code points, ``end`` is exclusive. Kinds are searched one by
     one, so spans of different kinds may overlap. A null or empty text has an
-    empty array. A column named ``secrets`` in the input is replaced; all other
+    empty array. A column of that name in the input is replaced; all other
     columns come back unchanged, repeated rows included.
     """
-    docs = docs.drop("secrets")
+    docs = docs.drop(name)
     text = F.coalesce(F.col("row")[text_column], F.lit(""))
     rows = docs.select(F.struct("*").alias("row")).withColumn("text", text).withColumn("key", _text_key(F.col("text")))
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
@@ -168,31 +185,41 @@ def find_secrets(docs: DataFrame, text_column: str = "text", rules: tuple[Rule,
         check = check & F.col("text").rlike(rule.pattern)
         spans = matches(F.col("text"), rule, order)
         found.append(F.when(F.coalesce(check, F.lit(False)), spans).otherwise(F.array().cast(_SPANS)))
-    return rows.select("row.*", F.array_sort(F.concat(*found)).alias("secrets"))
+    return rows.select("row.*", F.array_sort(F.concat(*found)).alias(name))
 
 
 _SPANS = "array<struct<start:int,order:int,end:int,kind:string,secret:string>>"
 
 
-def redact(docs: DataFrame, text_column: str = "text", length_column: str = "n_chars") -> DataFrame:
-    """Replace every secret in the text by ``[kind]`` and drop ``secrets``; overlapping secrets become one.
+def redact(docs: DataFrame, text_column: str = "text", length_column: str = "n_chars", name: str = "secrets") -> DataFrame:
+    """Replace every secret in the text by ``[kind]`` and drop the column ``name``; overlapping secrets become one.
 
     The length of a changed text is put into ``length_column`` where there is one.
     """
-    start = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
-    empty = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    text = F.col(text_column)
-    step = lambda done, s: F.struct(
-        F.when(
-            s["start"] >= done["at"],
-            F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), s["kind"], F.lit("]")),
-        ).otherwise(done["out"]).alias("out"),
-        F.greatest(done["at"], s["end"]).alias("at"),
-    )
-    end = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    cleaned = F.aggregate(F.transform("secrets", start), empty, step, end)
-    changed = docs.withColumn(text_column, F.when(F.size("secrets") > 0, cleaned).otherwise(text))
+    text, size = F.col(text_column), PIECE_CHARACTERS
+    held = F.array(F.struct(
+        F.col(name).alias("found"),
+        _running(F.transform(name, lambda s: s["end"]), lambda x, before: F.greatest(x, before)).alias("ends"),
+        # A long text is read in pieces, so that a place in it is found without counting from its start.
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0)).alias("pieces"),
+    ))
+
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / size).cast("int")
+        whole = F.array_join(F.slice(pieces, first + 1, F.floor(end / size).cast("int") - first + 1), "")
+        return F.substring(whole, start - first * size + 1, end - start)
+
+    def cleaned(p: Column) -> Column:
+        def replaced(s: Column, k: Column) -> Column:
+            before = F.coalesce(F.get(p["ends"], k - 1), F.lit(0))
+            return F.when(s["start"] >= before, F.concat(between(p["pieces"], before, s["start"]), F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+
+        rest = between(p["pieces"], F.element_at(p["ends"], -1), F.length(text))
+        return F.concat(F.array_join(F.transform(p["found"], replaced), ""), rest)
+
+    some = F.size(name) > 0
+    changed = docs.withColumn(text_column, F.when(some, F.transform(held, cleaned)[0]).otherwise(text))
     if length_column in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length(text_column)).otherwise(F.col(length_column))
+        length = F.when(some, F.length(text_column)).otherwise(F.col(length_column))
         changed = changed.withColumn(length_column, length.cast(docs.schema[length_column].dataType))
-    return changed.drop("secrets")
+    return changed.drop(name)
