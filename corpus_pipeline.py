@@ -41,8 +41,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets by their kind; every document stays."""
-    return secret_scan.redact(secret_scan.find_secrets(docs))
+    """Replace secrets by their kind; every document stays, and so does each of its columns."""
+    name = "secrets"
+    while name in docs.columns:
+        name += "_found"
+    return secret_scan.redact(secret_scan.find_secrets(docs, name=name), name=name)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
