@@ -4,7 +4,9 @@ import itertools
 import re
 
 import numpy as np
+import pandas as pd
 
+from tillroll.llm import near_vectors as vector_cells
 from tillroll.llm.components import connected_components
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.near_vectors import near_vectors
@@ -78,3 +80,14 @@ def test_near_vectors_match_all_pairs(spark):
     # Small cells and blocks, so that pivots, copies at cell borders and several blocks all take part.
     got = near_vectors(frame, cell_vectors=12, block_vectors=5).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == sorted((i, count[i], low[i], low[i] == i) for i in ids)
+
+
+def test_few_vectors_are_copied_to_other_cells():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(32, 24))
+    vectors = [centres[k % 32] + rng.normal(size=24) * 0.1 for k in range(2000)]
+    rows = pd.DataFrame({"label": 0, "size": 24, "n": 2000, "order": range(2000), "pivots": 64, "vector": vectors})
+    pivots = vector_cells._place_pivots(rows).assign(pivot=True, copies=0)
+    assert len(pivots) == 64
+    placed = vector_cells._to_cells(0.98)(pd.concat([pivots, rows.assign(pivot=False, copies=1, id=range(2000))]))
+    assert placed["home"].sum() == 2000 and len(placed) < 4 * 2000

@@ -2,10 +2,12 @@
 
 Cosine similarity c between unit vectors is the Euclidean distance
 sqrt(2 - 2c), a metric. Pivots split the vectors of a label into cells, each
-vector going to its nearest pivot. By the triangle inequality, a vector within
-distance r of a member of another cell lies at most 2r farther from that
-cell's pivot than from its own; exactly such vectors are copied there. Every
-cell then holds all neighbours of its own members and is joined by itself.
+vector going to its nearest pivot. Between two cells lies the plane of equal
+distance to both pivots. By the triangle inequality, a vector within distance r
+of a member of another cell is at most r away from that plane; exactly such
+vectors are copied there. Every cell then holds all neighbours of its own members
+and is joined by itself. Pivots are means of nearby vectors, so that borders run
+through sparse regions; they decide how much is copied, never what is found.
 
 Cells are compared in blocks of bounded size, so one dense cell is many groups.
 A block pair returns counts and a spanning forest of its links, never all pairs.
@@ -25,6 +27,9 @@ from tillroll.session import materialize
 COSINE = 0.98
 CELL_VECTORS = 2048
 MOST_PIVOTS = 256
+# Vectors that a pivot is placed by.
+PIVOT_VECTORS = 20
+PIVOT_STEPS = 4
 BLOCK_VECTORS = 1024
 _GROUP = ["label", "size"]
 
@@ -68,17 +73,33 @@ def _range_join(cosine: float):
     return join
 
 
+def _place_pivots(rows: pd.DataFrame) -> pd.DataFrame:
+    """Move the first vectors of a label to the means of those that are nearest to them."""
+    rows = rows.sort_values("order")
+    vectors = _unit(rows["vector"])
+    pivots = vectors[: rows["pivots"].iloc[0]].copy()
+    for _ in range(PIVOT_STEPS):
+        sums = np.zeros_like(pivots)
+        np.add.at(sums, (vectors @ pivots.T).argmax(axis=1), vectors)
+        length = np.linalg.norm(sums, axis=1)
+        pivots[length > 1e-6] = (sums / np.maximum(length, 1e-6)[:, None])[length > 1e-6]
+    kept = rows.iloc[: len(pivots)]
+    return kept[["label", "size", "n"]].assign(id=np.arange(len(pivots)), vector=list(pivots))
+
+
 def _to_cells(cosine: float):
-    reach = 2 * np.sqrt(2 - 2 * cosine) + 1e-9
+    reach = np.sqrt(2 - 2 * cosine)
 
     def assign(rows: pd.DataFrame) -> pd.DataFrame:
         pivots, vectors = rows[rows["pivot"]].sort_values("id"), rows[~rows["pivot"]].reset_index(drop=True)
         if vectors.empty:
             return vectors.assign(cell=0, home=True)[["label", "size", "cell", "home", "id", "copies", "vector"]]
-        cosines = np.clip(_unit(vectors["vector"]) @ _unit(pivots["vector"]).T, -1, 1)
-        away = np.sqrt(2 - 2 * cosines)
-        home = away.argmin(axis=1)
-        row, cell = np.nonzero(away <= away.min(axis=1)[:, None] + reach)
+        centres = _unit(pivots["vector"])
+        cosines = _unit(vectors["vector"]) @ centres.T
+        home = cosines.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+        # The distance to the plane between two pivots is the difference of the cosines over the pivots' distance.
+        row, cell = np.nonzero(cosines.max(axis=1)[:, None] - cosines <= reach * apart[home] + 1e-9)
         return vectors.iloc[row].assign(cell=cell, home=home[row] == cell)[
             ["label", "size", "cell", "home", "id", "copies", "vector"]
         ]
@@ -121,13 +142,16 @@ def near_vectors(
     grouped = distinct.join(sizes, _GROUP)
     spot = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / block_vectors)).alias("block")
     order = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.xxhash64("id"), "id"))
+    label = rows.schema["label"].dataType.simpleString()
     pivots = (
-        grouped.withColumn("order", order).where(F.col("order") <= MOST_PIVOTS)
-        .where(F.col("order") <= F.ceil(F.col("n") / cell_vectors))
+        grouped.withColumn("order", order).where(F.col("order") <= MOST_PIVOTS * PIVOT_VECTORS)
+        .withColumn("pivots", F.least(F.ceil(F.col("n") / cell_vectors), F.lit(MOST_PIVOTS)))
+        .where(F.col("order") <= F.col("pivots") * PIVOT_VECTORS)
+        .groupBy(*_GROUP).applyInPandas(_place_pivots, f"label {label}, size int, n long, id long, vector array<double>")
+        .withColumn("copies", F.lit(0).cast("long"))
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / block_vectors) - 1)))
     )
     columns = [*_GROUP, "block", "id", "copies", "vector"]
-    label = rows.schema["label"].dataType.simpleString()
     cells = materialize(
         grouped.withColumn("block", spot).select(*columns, F.lit(False).alias("pivot"))
         .union(pivots.select(*columns, F.lit(True).alias("pivot")))
