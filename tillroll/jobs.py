@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import profile, quality
 from tillroll.operators.cleaning import DATE_FLOOR
-from tillroll.plans import baskets, direct, forecast, history, metrics, reports, returns
+from tillroll.plans import baskets, customer_value, direct, forecast, history, metrics, reports, restatements, returns
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
 from tillroll.plans.warehouse import Warehouse
@@ -400,3 +400,11 @@ def load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.product_demand_forecast(warehouse(spark, folder).staging)
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_value.customer_value_forecast(warehouse(spark, folder).staging)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.revenue_restatements(warehouse(spark, folder).staging)

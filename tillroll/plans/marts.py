@@ -90,6 +90,13 @@ def f_transactions(invoice_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     return schemas.conform(out, schemas.F_TRANSACTIONS)
 
 
+def with_stock_codes(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with the stock code of every line next to its product id."""
+    columns = schemas.F_TRANSACTIONS.fieldNames()
+    place = columns.index("product_id") + 1
+    return fact.join(products.select("product_id", "stock_code"), "product_id").select(*columns[:place], "stock_code", *columns[place:])
+
+
 def sales(staging: DataFrame, invoices: DataFrame) -> DataFrame:
     """The rows of the fact with stock codes and without ids, so that nothing has to be numbered."""
     header = invoices.select("invoice_no", "customer_id", date_key("invoice_ts").alias("date_id"))

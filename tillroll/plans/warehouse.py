@@ -163,7 +163,7 @@ class _Lazy:
         return len(self._names)
 
 
-class _Run:
+class Run:
     """Tables of some layers, each written once into the store and current only after :meth:`publish`."""
 
     def __init__(self, store: TableStore, layers: set[str], run_id: str | None = None):
@@ -190,7 +190,7 @@ def _by_table(spark, counts: dict[tuple[str, str], int]) -> DataFrame:
 
 def ods_build(raw: DataFrame, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Build, validate and publish the five normalized tables together."""
-    run = _Run(store, {"ods"})
+    run = Run(store, {"ods"})
     wh = Warehouse(raw, loaded_at, sink=run.sink)
     quality.enforce(quality.validate(dict(wh.ods.items()), ods_plan.specs()))
     return _by_table(raw.sparkSession, run.publish())
@@ -198,7 +198,7 @@ def ods_build(raw: DataFrame, store: TableStore, loaded_at: dt.datetime) -> Data
 
 def marts_build(ods, store: TableStore, loaded_at: dt.datetime) -> DataFrame:
     """Build, validate and publish the four marts together from a normalized layer."""
-    run = _Run(store, {"marts"})
+    run = Run(store, {"marts"})
     built = {n: run.sink("marts", n, df) for n, df in marts_plan.build(dict(ods.items()), loaded_at).items()}
     quality.enforce(quality.validate(built, marts_plan.specs()))
     return _by_table(store.spark, run.publish())
@@ -232,21 +232,25 @@ def warehouse_build(
     the layer ``exports``. Returns (layer, table_name, rows) for the eleven
     warehouse tables.
     """
-    run = _Run(store, {"raw", "staging", "ods", "marts", *(layer for layer, _ in extra or {})}, run_id)
+    run = Run(store, {"raw", "staging", "ods", "marts", *(layer for layer, _ in extra or {})}, run_id)
     for (layer, name), df in (extra or {}).items():
         run.sink(layer, name, df)
     wh = Warehouse(run.sink("raw", RAW_TABLE, raw), loaded_at, strict=strict, sink=run.sink)
-    report = wh.constraint_report()
-    run.sink("marts", "d_products", wh.d_products)
-    quality.enforce(report)
-    exported = exports.prepare({(EXPORT_LAYER, n): df for n, df in wh.marts.items()}, run.run_id)
-    counts = run.publish(exported)
+    counts = publish_checked(run, wh, exports)
     return raw.sparkSession.createDataFrame(
         [(layer, name, rows) for (layer, name), rows in counts.items() if (layer, name) not in (extra or {})],
         "layer string, table_name string, rows bigint",
     )
 
 
+def publish_checked(run: Run, wh: Warehouse, exports: TableStore) -> dict[tuple[str, str], int]:
+    """Build all tables of ``wh``, check every constraint, export the marts and make everything current in one step."""
+    report = wh.constraint_report()
+    run.sink("marts", "d_products", wh.d_products)
+    quality.enforce(report)
+    return run.publish(exports.prepare({(EXPORT_LAYER, n): df for n, df in wh.marts.items()}, run.run_id))
+
+
 def _row_counts(spark, written: dict[tuple[str, str], str]) -> dict[tuple[str, str], int]:
     """Row counts of stored tables, all in one job."""
     parts = [
@@ -261,7 +265,7 @@ def _row_counts(spark, written: dict[tuple[str, str], str]) -> dict[tuple[str, s
 
 def staging_build(raw: DataFrame, store: TableStore, strict: bool = False) -> DataFrame:
     """Build staging, check NOT NULL and the three row rules, then publish it; returns the published table."""
-    run = _Run(store, {"staging"})
+    run = Run(store, {"staging"})
     wh = Warehouse(raw, dt.datetime(1970, 1, 1), strict=strict, sink=run.sink)
     quality.enforce(quality.validate({STAGING_TABLE: wh.staging}, staging_specs()))
     run.publish()
