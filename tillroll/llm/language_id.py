@@ -1,10 +1,12 @@
 """Language identification by Bayesian fusion of evidence.
 
 The posterior of a language is the product of what the text says (counts of
-character pairs and triples, learned from texts of known language), of what the
-markup declares, of the address suffix, and of a prior for the host. Host priors
-are smoothed towards those of the registered domain, and these towards the whole
-crawl. All tables come from grouped aggregation.
+character triples, learned from texts of known language), of what the markup
+declares, and of a prior for the address. The prior is what the other pages of the
+host say, smoothed towards those of the registered domain, these towards those of
+the address suffix, and these towards the language that the suffix names or the
+whole crawl. A page never counts among the others of its address. All tables come from grouped
+aggregation.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from tillroll.session import materialize
 FEATURE_BITS = 14
 # Text evidence counts as this many independent letters at most; overlapping triples are not independent.
 MOST_LETTERS = 200.0
-# A page's own declaration and suffix are right about this often.
+# What a page declares, and the language that a suffix is spelled like, are right about this often.
 DECLARED_TRUST = 0.9
 SUFFIX_TRUST = 0.6
 SMOOTHING = 5.0
@@ -89,10 +91,13 @@ def page_evidence(pages: DataFrame, id_column: str = "page_id", url_column: str
     """What a web page says about its language: id, text, markup, declared, suffix, host, domain."""
     host = F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
     declared = F.lower(F.regexp_extract(F.col(html_column), r"(?i)<html[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1))
+    # Below a country, short names such as "co" or "ac" are open to everyone, so that the domain has a part more.
+    shared = host.rlike(r"\.[a-z]{2,3}\.[a-z]{2}$")
     return pages.select(
         F.col(id_column).cast("long").alias("id"), F.col(html_column).alias("text"), F.lit(True).alias("markup"),
         F.nullif(declared, F.lit("")).alias("declared"), F.nullif(F.substring_index(host, ".", -1), F.lit("")).alias("suffix"),
-        F.nullif(host, F.lit("")).alias("host"), F.nullif(F.substring_index(host, ".", -2), F.lit("")).alias("domain"),
+        F.nullif(host, F.lit("")).alias("host"),
+        F.nullif(F.when(shared, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2)), F.lit("")).alias("domain"),
     )
 
 
@@ -110,33 +115,31 @@ def identify(evidence: DataFrame, model: pd.DataFrame) -> DataFrame:
     schema = "id long, declared string, suffix string, host string, domain string, text_log array<double>"
     rows = materialize(evidence.select("id", "declared", "suffix", "host", "domain", "text", "markup").mapInArrow(_likelihoods(model), schema))
 
-    def trust(column: str, right: float) -> list[Column]:
+    def trust(column: str, right: float, unknown: list[float]) -> Column:
         wrong = (1 - right) / max(len(languages) - 1, 1)
-        known = F.col(column).isin(languages)
-        return [F.when(known, F.log(F.when(F.col(column) == name, right).otherwise(wrong))).otherwise(0.0) for name in languages]
+        named = F.array(*[F.when(F.col(column) == name, right).otherwise(wrong) for name in languages])
+        return F.when(F.col(column).isin(languages), named).otherwise(F.array(*[F.lit(x) for x in unknown]))
 
-    declared, suffix = trust("declared", DECLARED_TRUST), trust("suffix", SUFFIX_TRUST)
-    own = [F.col("text_log")[k] + declared[k] + suffix[k] for k in range(len(languages))]
-    logs = rows.withColumn("own", F.array(*own))
+    declared = trust("declared", DECLARED_TRUST, [1.0] * len(languages))
+    logs = rows.withColumn("own", F.zip_with("text_log", declared, lambda t, d: t + F.log(d)))
     normal = lambda a: F.transform(a, lambda x: F.exp(x - F.array_max(a)))
     total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
     soft = logs.withColumn("raw", normal(F.col("own"))).withColumn("soft", F.transform("raw", lambda x: x / total(F.col("raw"))))
-    sums = [F.sum(F.col("soft")[k]).alias(f"n{k}") for k in range(len(languages))]
-    hosts = materialize(soft.where("host is not null").groupBy("domain", "host").agg(*sums))
-
-    def smoothed(counts: DataFrame, keys: list[str], parent: list[Column]) -> DataFrame:
-        n = sum(F.col(f"n{k}") for k in range(len(languages)))
-        share = [((F.col(f"n{k}") + SMOOTHING * parent[k]) / (n + SMOOTHING)) for k in range(len(languages))]
-        return counts.select(*keys, F.array(*share).alias("prior"))
-
-    again = [F.sum(f"n{k}").alias(f"n{k}") for k in range(len(languages))]
-    overall = hosts.agg(*again).first()
-    everything = sum(x or 0.0 for x in overall) + 1.0
-    top = [((x or 0.0) + 1.0 / len(languages)) / everything for x in overall]
-    domains = smoothed(hosts.groupBy("domain").agg(*again), ["domain"], [F.lit(x) for x in top]).withColumnRenamed("prior", "above")
-    by_host = smoothed(hosts.join(domains, "domain"), ["host"], [F.col("above")[k] for k in range(len(languages))])
-    prior = F.coalesce("prior", F.array(*[F.lit(x) for x in top]))
-    fused = logs.join(by_host, "host", "left").withColumn("all", F.zip_with("own", prior, lambda a, p: a + F.log(p)))
+    counts = lambda column: F.array(*[F.sum(F.col(column)[k]) for k in range(len(languages))])
+    hosts = materialize(soft.where("host is not null").groupBy("suffix", "domain", "host").agg(counts("soft").alias("in_host")))
+    everything = hosts.agg(counts("in_host")).first()[0]
+    seen = sum(x or 0.0 for x in everything) + 1.0
+    overall = [((x or 0.0) + 1.0 / len(languages)) / seen for x in everything]
+    domains = hosts.groupBy("domain").agg(counts("in_host").alias("in_domain"))
+    suffixes = hosts.groupBy("suffix").agg(counts("in_host").alias("in_suffix"))
+    places = hosts.join(domains, "domain").join(suffixes, "suffix").select("host", "in_host", "in_domain", "in_suffix")
+    fused = soft.join(places, "host", "left").withColumn("prior", trust("suffix", SUFFIX_TRUST, overall))
+    for level in ("in_suffix", "in_domain", "in_host"):
+        others = F.zip_with(level, "soft", lambda n, mine: F.greatest(n - mine, F.lit(0.0)))
+        fused = fused.withColumn("others", others).withColumn("n", total(F.col("others")))
+        smoothed = F.zip_with("others", "prior", lambda n, above: (n + SMOOTHING * above) / (F.col("n") + SMOOTHING))
+        fused = fused.withColumn("prior", F.coalesce(smoothed, "prior"))
+    fused = fused.withColumn("all", F.zip_with("own", "prior", lambda a, p: a + F.log(p)))
     weights = fused.withColumn("raw", normal(F.col("all")))
     best = F.array_position("raw", F.array_max("raw")).cast("int")
     return weights.select(
