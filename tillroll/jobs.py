@@ -48,6 +48,11 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/workbook_files.parquet")
 
 
+def inbox_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of a folder that people save workbooks into."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/inbox_files.parquet")
+
+
 def warehouse(spark: SparkSession, folder: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Warehouse:
     """Lenient warehouse over the folder's invoice_rows."""
     return Warehouse(invoice_rows(spark, folder), loaded_at)
