@@ -22,7 +22,7 @@ from tillroll.operators.cleaning import DATE_FLOOR
 from tillroll.plans import marts as marts_plan
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
-from tillroll.session import materialize
+from tillroll.session import discard, materialize
 from tillroll.sources import workbook
 from tillroll.sources.layers import SourceMissing, TableStore, new_run_id, path_exists
 
@@ -300,15 +300,20 @@ def warehouse_run(
 ) -> DataFrame:
     """Profile the delivered workbooks, land them as raw rows, then build, validate, publish and export.
 
-    The profile (it gates nothing) and the landed raw rows are written first
-    and committed together with every other layer, so a failed check replaces
-    nothing. Returns the (layer, table_name, rows) of the warehouse build.
+    The workbooks are decoded once, into an intermediate table. The profile (it gates
+    nothing) and the landed raw rows are written first and committed together with every
+    other layer, so a failed check replaces nothing. Returns the (layer, table_name, rows)
+    of the warehouse build.
     """
-    return warehouse_build(
-        workbook.ingest(files, loaded_at),
-        store,
-        exports,
-        loaded_at,
-        strict=strict,
-        extra={("profile", "workbook_profile"): workbook.profile(files)},
-    )
+    decoded = materialize(workbook.decode(files))
+    try:
+        return warehouse_build(
+            workbook.raw_rows(decoded, loaded_at),
+            store,
+            exports,
+            loaded_at,
+            strict=strict,
+            extra={("profile", "workbook_profile"): workbook.profile_decoded(decoded)},
+        )
+    finally:
+        discard(decoded)
