@@ -102,6 +102,17 @@ def test_associations_and_recommendations_match_counting_all_pairs(spark, chunk)
     assert dict(found) == {k: v for k, v in bought.items() if v}
 
 
+def test_products_that_rules_lead_to_are_reduced_before_they_move(spark):
+    baskets_of = {f"i{k}": [f"p{n}" for n in range(8) if (k + n) % 3] for k in range(12)}
+    staging = staged(spark, [(i, s, 1, dt.datetime(2025, 1, 1), "1", int(i[1:])) for i, c in baskets_of.items() for s in c[:4]])
+    rules = baskets.product_associations(staging, 0.01)
+    found = baskets.recommendations(staging, rules, 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Sorting or shuffling them would put every pair of a purchase and a rule on disk.
+    assert "SortAggregate" not in plan and "LeftAnti" not in plan
+    assert found.count() and found.exceptAll(baskets.recommendations(staging, rules, 3, task_rows=4)).isEmpty()
+
+
 def deliveries(spark):
     """Made-up deliveries in which names and countries change, come back and are sent again."""
     rng = random.Random(3)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.keys import assign_keys
 from tillroll.session import materialize
 
 MIN_SUPPORT = 0.001
 # A basket's products are paired in chunks of about this many.
 CHUNK_PRODUCTS = 256
+# Products bought by the customers of one task, about.
+TASK_ROWS = 1 << 17
 
 
 def product_associations(staging: DataFrame, min_support: float = MIN_SUPPORT, chunk: int = CHUNK_PRODUCTS) -> DataFrame:
@@ -46,19 +49,30 @@ def product_associations(staging: DataFrame, min_support: float = MIN_SUPPORT, c
     )
 
 
-def recommendations(staging: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
+def recommendations(staging: DataFrame, rules: DataFrame, k: int = 10, task_rows: int = TASK_ROWS) -> DataFrame:
     """For each customer the ``k`` products not bought yet that rules lead to with the highest confidence.
 
     Equal scores go to the smaller stock code, and of the rules that lead to a product
     with equal confidence the one from the smallest code is named.
+
+    Rules meet a customer's products where all of these are together, so what they lead
+    to is reduced in place and never moves. For that every task gets all rules; the
+    support they need bounds their number, however many baskets there are.
     """
-    bought = materialize(staging.select("customer_id", "stock_code").distinct())
-    led = bought.join(rules.select(F.col("antecedent").alias("stock_code"), "consequent", "confidence"), "stock_code")
-    # Reduced to one row per customer and product before it moves.
-    best = led.groupBy("customer_id", "consequent").agg(F.min(F.struct((-F.col("confidence")).alias("score"), "stock_code")).alias("rule"))
-    new = best.join(bought.withColumnRenamed("stock_code", "consequent"), ["customer_id", "consequent"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("rule.score", "consequent"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "customer_id", "rank", F.col("consequent").alias("stock_code"), (-F.col("rule.score")).alias("score"),
-        F.col("rule.stock_code").alias("because_of"),
+    # Numbered from the strongest on: the smallest number among the rules to a product names the right one.
+    rules = assign_keys(
+        rules.select("antecedent", "consequent", "confidence"), [F.col("confidence").desc(), "antecedent", "consequent"], "rule"
+    )
+    # A product leads to itself with more than certainty, which marks what has been bought.
+    itself = rules.select(F.col("consequent").alias("antecedent"), "consequent", F.lit(2.0).alias("confidence"), F.lit(0).alias("rule"))
+    leads = rules.select("antecedent", "consequent", "confidence", "rule").union(itself.distinct())
+    bought = materialize(staging.select("customer_id", F.col("stock_code").alias("antecedent")).distinct())
+    together = bought.repartition(bought.count() // task_rows + 1, "customer_id")
+    best = together.join(F.broadcast(leads), "antecedent").groupBy("customer_id", "consequent").agg(
+        F.max("confidence").alias("score"), F.min("rule").alias("rule")
+    )
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "consequent"))
+    first = best.where(F.col("score") <= 1).withColumn("rank", rank).where(F.col("rank") <= k)
+    return first.join(rules.select("rule", F.col("antecedent").alias("because_of")), "rule").select(
+        "customer_id", "rank", F.col("consequent").alias("stock_code"), "score", "because_of"
     )
