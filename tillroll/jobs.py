@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators import profile, quality
 from tillroll.operators.cleaning import DATE_FLOOR
-from tillroll.plans import baskets, customer_value, direct, forecast, history, metrics, reports, restatements, returns
+from tillroll.plans import baskets, customer_value, direct, forecast, history, marts, metrics, reports, restatements, returns
 from tillroll.plans import ods as ods_plan
 from tillroll.plans import staging as staging_plan
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import materialize
+from tillroll.session import cut_scans, materialize
 
 # Load time stamped on tables a run builds when the caller gives none.
 DEFAULT_LOADED_AT = dt.datetime(2024, 3, 10, 6, 0, 0)
@@ -29,6 +29,7 @@ DEFAULT_LOADED_AT = dt.datetime(2024, 3, 10, 6, 0, 0)
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one source table; timestamps are normalized to timestamp_ntz."""
+    cut_scans(spark)
     df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
     casts = {f.name: F.col(f.name).cast(schemas.NTZ) for f in df.schema.fields if f.name in ("_loaded_at", "invoice_ts")}
     return df.withColumns(casts) if casts else df
