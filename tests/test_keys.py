@@ -6,7 +6,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.conftest import GOLDEN, raw_frame
+from tillroll.operators import keys
 from tillroll.operators.keys import assign_keys
+from tillroll.plans import ods
+from tillroll.plans.staging import staging_clean
+from tillroll.session import materialize
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -33,3 +38,12 @@ def test_composite_order_and_bigint(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "code string")
     assert assign_keys(df, ["code"], "id").count() == 0
+
+
+def test_lines_are_numbered_without_storing_them_first(spark, monkeypatch):
+    staging = staging_clean(raw_frame(spark, GOLDEN)).cache()
+    products = ods.products(staging)
+    stored = []
+    monkeypatch.setattr(keys, "materialize", lambda df: stored.append(df) or materialize(df))
+    lines = ods.invoice_lines(staging, products).orderBy(*ods.LINE_KEY).collect()
+    assert len(stored) == 1 and [r.invoice_line_id for r in lines] == list(range(1, len(lines) + 1))

@@ -121,7 +121,8 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).marts["f_transactions"]
+    wh = warehouse(spark, folder)
+    return marts.f_transactions(wh.invoice_lines, wh.invoices)
 
 
 def mart_shapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,16 +28,21 @@ _POSITION_BITS = 33
 
 def assign_keys(df: DataFrame, order: list[Column | str], name: str, dtype: str = "int") -> DataFrame:
     """Add column ``name`` numbering rows 1..n, dense, ascending by ``order``."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     source = materialize(df)
-    ranged = source.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    keyed = number_ranges(source.repartitionByRange(*order), order, name, dtype)
+    discard(source)
+    return keyed
+
+
+def number_ranges(ranged: DataFrame, order: list[Column | str], name: str, dtype: str = "int") -> DataFrame:
+    """Steps 2 to 4 for rows that are range-partitioned by ``order`` already."""
+    ranged = ranged.sortWithinPartitions(*order)
     # The id holds the partition in its upper bits and the position in the lower 33.
     spot = F.monotonically_increasing_id()
     placed = materialize(ranged.select(spot.alias("_spot"), "*"))
-    discard(source)
     part = F.shiftright("_spot", _POSITION_BITS).cast("int")
     counts = dict(placed.groupBy(part.alias("p")).count().collect())
     sizes = [counts.get(p, 0) for p in range(max(counts, default=0) + 1)]
     offsets = F.array(*[F.lit(o).cast("bigint") for o in [0, *accumulate(sizes)][:-1]])
     key = F.element_at(offsets, part + 1) + F.col("_spot").bitwiseAND((1 << _POSITION_BITS) - 1) + 1
-    return placed.select(key.cast(dtype).alias(name), *df.columns)
+    return placed.select(key.cast(dtype).alias(name), *ranged.columns)

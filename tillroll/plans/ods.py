@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.cleaning import DATE_FLOOR, line_amount
-from tillroll.operators.keys import assign_keys
+from tillroll.operators.keys import assign_keys, number_ranges
 from tillroll.operators.quality import TableSpec
 from tillroll.operators.survivorship import latest_per_key, most_frequent, rank_candidates
 
@@ -125,13 +125,16 @@ def collapsed_lines(staging: DataFrame, products_df: DataFrame) -> DataFrame:
 
 
 def invoice_lines(staging: DataFrame, products_df: DataFrame) -> DataFrame:
-    """Collapsed invoice lines with exact amounts; ids 1..n by (invoice_no, product_id, quantity, unit_price)."""
-    grouped = staging.groupBy("invoice_no", "stock_code", "quantity", "unit_price").agg(*_min_lineage())
-    lines = grouped.join(products_df.select("stock_code", "product_id"), "stock_code", "inner").withColumn(
-        "line_amount", line_amount("quantity", "unit_price")
-    )
-    keyed = assign_keys(lines, LINE_KEY, "invoice_line_id", "bigint")
-    return schemas.conform(keyed, schemas.INVOICE_LINES)
+    """Collapsed invoice lines with exact amounts; ids 1..n by (invoice_no, product_id, quantity, unit_price).
+
+    Product ids ascend with the stock codes, so lines are numbered by code. One range
+    shuffle both brings the rows of a line together and puts the lines in order.
+    """
+    key = ["invoice_no", "stock_code", "quantity", "unit_price"]
+    rows = staging.select(*key, *schemas.LINEAGE).repartitionByRange(*key)
+    keyed = number_ranges(rows.groupBy(*key).agg(*_min_lineage()), key, "invoice_line_id", "bigint")
+    lines = keyed.join(products_df.select("stock_code", "product_id"), "stock_code", "inner")
+    return schemas.conform(lines.withColumn("line_amount", line_amount("quantity", "unit_price")), schemas.INVOICE_LINES)
 
 
 def build(staging: DataFrame) -> dict[str, DataFrame]:

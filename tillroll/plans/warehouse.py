@@ -49,7 +49,7 @@ def staging_specs() -> list[quality.TableSpec]:
 
 
 # Tables whose dense keys were assigned over a checkpoint, so they are stored already.
-KEYED_TABLES = frozenset(["countries", "products", "invoice_lines"])
+KEYED_TABLES = frozenset(["countries", "products"])
 
 
 def _materialize_unkeyed(layer: str, name: str, df: DataFrame) -> DataFrame:
