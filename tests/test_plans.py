@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll import jobs
+from tillroll import jobs, schemas
+from tillroll.operators import profile
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -31,3 +33,15 @@ def test_metric_scans_only_needed_columns(spark, data_dir):
 
 def test_calendar_is_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in _plan(jobs.monthly_revenue(spark, f"{data_dir}/sf0.001"))
+
+
+def test_sheets_of_copies_are_counted_in_one_shuffle(spark):
+    # Made-up lines: one in three sheets, one twice in one sheet, one with nulls in two sheets.
+    lines = [("1", "a", s) for s in "xyyz"] + [("2", "b", "x")] * 2 + [(None, "c", "x"), (None, "c", "y")]
+    raw = spark.createDataFrame(lines, "invoice string, stock_code string, source_sheet string").select(
+        "*", *[F.lit(None).cast("string").alias(c) for c in schemas.RAW_BUSINESS[2:]]
+    )
+    found = profile.cross_sheet_duplicates(raw)
+    assert {(r.invoice, r.stock_code, r.sheets, r.copies) for r in found.collect()} == {("1", "a", 3, 4), (None, "c", 2, 2)}
+    plan = _plan(profile.cross_sheet_duplicates(raw))
+    assert plan.count("Exchange hashpartitioning") == 1, plan

@@ -53,9 +53,9 @@ def source_profile(raw: DataFrame) -> DataFrame:
 
 def cross_sheet_duplicates(raw: DataFrame) -> DataFrame:
     """Raw business tuples (exact text, NULL equal) that occur in two or more sheets."""
-    per_sheet = raw.groupBy(*schemas.RAW_BUSINESS, "source_sheet").agg(F.count(F.lit(1)).alias("_n"))
+    # Copies of a tuple come from few sheets, so the sheets of each are collected in the shuffle that counts them.
     return (
-        per_sheet.groupBy(*schemas.RAW_BUSINESS)
-        .agg(F.count(F.lit(1)).cast("int").alias("sheets"), F.sum("_n").cast("bigint").alias("copies"))
+        raw.groupBy(*schemas.RAW_BUSINESS)
+        .agg(F.size(F.collect_set("source_sheet")).alias("sheets"), F.count(F.lit(1)).cast("bigint").alias("copies"))
         .where(F.col("sheets") >= 2)
     )
