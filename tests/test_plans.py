@@ -5,8 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import LOADED_AT
 from tillroll import jobs, schemas
-from tillroll.operators import profile
+from tillroll.operators import profile, quality
+from tillroll.plans import marts
+from tillroll.plans.staging import staging_clean
+from tillroll.plans.warehouse import Warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -45,3 +49,8 @@ def test_sheets_of_copies_are_counted_in_one_shuffle(spark):
     assert {(r.invoice, r.stock_code, r.sheets, r.copies) for r in found.collect()} == {("1", "a", 3, 4), (None, "c", 2, 2)}
     plan = _plan(profile.cross_sheet_duplicates(raw))
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_invoices_move_whole_into_staging(spark, golden):
+    plan = _plan(staging_clean(golden))
+    assert plan.count("Exchange") == 1 and "hashpartitioning(invoice_no#" in plan, plan

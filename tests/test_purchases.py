@@ -197,3 +197,17 @@ def test_forecast_is_near_the_plain_mean_or_better(spark, data_dir):
 def test_nothing_sold_forecasts_nothing(spark):
     assert forecast.product_demand_forecast(spark.createDataFrame([], schemas.STAGING)).count() == 0
     assert baskets.product_associations(spark.createDataFrame([], schemas.STAGING)).count() == 0
+
+
+def test_only_items_with_returns_are_matched(spark, monkeypatch):
+    # Made-up lines: customer 1 returns a mug, nobody returns a lamp.
+    lines = returns.sold_and_returned(raw_frame(spark, [
+        ("S", "1", "M1", "MUG", "3", "2025-01-01 10:00:00", "2.5", "1", "UK"),
+        ("S", "1", "L1", "LAMP", "1", "2025-01-01 10:00:00", "10", "1", "UK"),
+        ("S", "2", "M1", "MUG", "1", "2025-01-02 10:00:00", "2.5", "2", "UK"),
+        ("S", "C3", "M1", "MUG", "-2", "2025-01-03 10:00:00", "2.5", "1", "UK"),
+    ]))
+    summed, plain = [], returns.over_earlier_rows
+    monkeypatch.setattr(returns, "over_earlier_rows", lambda df, *rest: summed.append(df) or plain(df, *rest))
+    assert [(r.sale_invoice_no, r.units) for r in returns.match_returns(lines).collect()] == [("1", 2)]
+    assert {(r.customer_id, r.stock_code) for r in summed[0].collect()} == {(1, "M1")}

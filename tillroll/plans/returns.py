@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators.cleaning import DATE_FLOOR, filter_evaluated
 from tillroll.operators.running import over_earlier_rows
-from tillroll.plans.staging import staging_dedup, staging_typed
+from tillroll.plans.staging import dedup_invoices, staging_typed
 from tillroll.session import materialize
 
 ITEM = ["customer_id", "stock_code"]
@@ -29,7 +29,7 @@ def sold_and_returned(raw: DataFrame) -> DataFrame:
     complete = (F.col("unit_price") > 0) & (F.col("invoice_ts") >= schemas.ntz_literal(DATE_FLOOR))
     for c in schemas.BUSINESS:
         complete = complete & F.col(c).isNotNull()
-    return staging_dedup(filter_evaluated(staging_typed(raw), complete))
+    return dedup_invoices(filter_evaluated(staging_typed(raw), complete))
 
 
 def match_returns(lines: DataFrame) -> DataFrame:
@@ -41,13 +41,16 @@ def match_returns(lines: DataFrame) -> DataFrame:
     sale, which are NULL for units without one. Returns within one invoice and time count as one.
     """
     units = F.col("quantity").cast("bigint")
-    sales = lines.where("quantity > 0").groupBy(*ITEM, "invoice_ts", "invoice_no", "unit_price").agg(F.sum(units).alias("sold"))
-    returns = lines.where("quantity < 0").groupBy(*ITEM, "invoice_ts", "invoice_no").agg(F.sum(-units).alias("returned"))
-    events = sales.withColumn("returned", F.lit(0).cast("bigint")).unionByName(
-        returns.withColumn("unit_price", F.lit(None).cast(schemas.PRICE)).withColumn("sold", F.lit(0).cast("bigint"))
-    )
+    sale_price = F.when(F.col("quantity") > 0, F.col("unit_price")).alias("unit_price")
     # Sales come before returns of the same time.
-    events = events.withColumn("month", F.trunc(F.col("invoice_ts").cast("date"), "month")).withColumn("late", F.col("returned") > 0)
+    late = (F.col("quantity") < 0).alias("late")
+    events = materialize(
+        lines.where("quantity <> 0").groupBy(*ITEM, "invoice_ts", "invoice_no", sale_price, late)
+        .agg(F.sum(F.greatest(units, F.lit(0))).alias("sold"), F.sum(F.greatest(-units, F.lit(0))).alias("returned"))
+    )
+    # Sales of what a customer never returned take no part.
+    returned = events.where("late").select(*ITEM).distinct()
+    events = events.join(returned, ITEM, "left_semi").withColumn("month", F.trunc(F.col("invoice_ts").cast("date"), "month"))
     order = ["invoice_ts", "late", "invoice_no", "unit_price"]
     summed = over_earlier_rows(
         materialize(events), ITEM, "month", order,

@@ -28,9 +28,18 @@ def staging_dedup(typed: DataFrame) -> DataFrame:
     return deduplicate(typed, schemas.BUSINESS, schemas.SURVIVOR_ORDER)
 
 
+def dedup_invoices(typed: DataFrame) -> DataFrame:
+    """:func:`staging_dedup` for rows that all have an invoice number.
+
+    Copies of a line share its invoice, so whole invoices move together. Their lines
+    repeat most values and take a fraction of the space when they stay side by side.
+    """
+    return staging_dedup(typed.repartition("invoice_no"))
+
+
 def staging_clean(raw: DataFrame) -> DataFrame:
     """Typed, filtered and deduplicated staging rows (lenient: untypable values drop their row)."""
-    return staging_dedup(cleaning.staging_filters(staging_typed(raw)))
+    return dedup_invoices(cleaning.staging_filters(staging_typed(raw)))
 
 
 def strict_check(raw: DataFrame) -> DataFrame:
