@@ -54,3 +54,14 @@ def test_sheets_of_copies_are_counted_in_one_shuffle(spark):
 def test_invoices_move_whole_into_staging(spark, golden):
     plan = _plan(staging_clean(golden))
     assert plan.count("Exchange") == 1 and "hashpartitioning(invoice_no#" in plan, plan
+
+
+def test_lines_of_sales_move_once(spark, golden):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wh = Warehouse(golden, LOADED_AT)
+        plan = _plan(marts.sales(wh.staging, wh.invoices))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2, plan

@@ -100,7 +100,8 @@ def with_stock_codes(fact: DataFrame, products: DataFrame) -> DataFrame:
 def sales(staging: DataFrame, invoices: DataFrame) -> DataFrame:
     """The rows of the fact with stock codes and without ids, so that nothing has to be numbered."""
     header = invoices.select("invoice_no", "customer_id", date_key("invoice_ts").alias("date_id"))
-    lines = staging.select("invoice_no", "stock_code", "quantity", "unit_price").distinct()
+    # Lines meet their header where they are grouped, so they move once.
+    lines = staging.select("invoice_no", "stock_code", "quantity", "unit_price").repartition("invoice_no").distinct()
     return lines.join(header, "invoice_no").withColumn("revenue", line_amount("quantity", "unit_price"))
 
 
