@@ -65,3 +65,12 @@ def test_lines_of_sales_move_once(spark, golden):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_foreign_keys_are_checked_in_generated_code(spark):
+    # A lambda would be interpreted for every row.
+    child = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "k int, c string")
+    keys = [quality.ForeignKey(["k"], child.where("k < 3"), ["k"], "k"), quality.ForeignKey(["k", "c"], child.where("k = 1"), ["k", "c"], "k,c")]
+    report = quality.check_foreign_keys(child, "child", keys)
+    assert {(r.constraint_name, r.violations) for r in report.collect()} == {("k", 1), ("k,c", 1)}
+    assert "lambda" not in _plan(report)

@@ -100,9 +100,9 @@ def check_foreign_keys(child: DataFrame, table: str, keys: list[ForeignKey]) ->
     share of the child rows reaches the anti-join as a single row.
     """
     value = lambda cols: F.array(*[F.col(c).cast("string") for c in cols])
-    present = lambda cols: ~F.exists(value(cols), lambda v: v.isNull())
+    present = lambda cols: reduce(Column.__and__, [F.col(c).isNotNull() for c in cols])
     tagged = F.array(*[F.when(present(k.cols), F.struct(F.lit(i).alias("key"), value(k.cols).alias("value"))) for i, k in enumerate(keys)])
-    counted = child.select(F.explode(F.array_compact(tagged)).alias("k")).groupBy("k.key", "k.value").agg(F.count(F.lit(1)).alias("_n"))
+    counted = child.select(F.explode(tagged).alias("k")).where("k is not null").groupBy("k.key", "k.value").agg(F.count(F.lit(1)).alias("_n"))
     parents = [k.parent.select(F.lit(i).alias("key"), value(k.parent_cols).alias("value")) for i, k in enumerate(keys)]
     orphans = counted.join(reduce(DataFrame.union, parents), ["key", "value"], "left_anti")
     sums = orphans.agg(*[F.coalesce(F.sum(F.when(F.col("key") == i, F.col("_n"))), F.lit(0)).alias(f"c{i}") for i in range(len(keys))])
