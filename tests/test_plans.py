@@ -67,6 +67,13 @@ def test_lines_of_sales_move_once(spark, golden):
     assert plan.count("Exchange hashpartitioning") == 2, plan
 
 
+def test_a_single_reader_of_the_fact_does_not_store_it(golden):
+    stored = []
+    wh = Warehouse(golden, LOADED_AT, sink=lambda layer, name, df: stored.append(name) or df)
+    assert wh.fact().count() == wh.invoice_lines.count()
+    assert "invoice_lines" in stored and "f_transactions" not in stored
+
+
 def test_foreign_keys_are_checked_in_generated_code(spark):
     # A lambda would be interpreted for every row.
     child = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "k int, c string")

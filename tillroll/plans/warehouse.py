@@ -127,7 +127,8 @@ class Warehouse:
         return _Lazy(self, ["d_dates", "d_customers", "d_products", "f_transactions"])
 
     def fact(self) -> DataFrame:
-        return self.f_transactions
+        """The fact for a single reader: not stored, and its lines come grouped by invoice."""
+        return marts_plan.f_transactions(self.invoice_lines, self.invoices)
 
     def dates(self) -> DataFrame:
         return self.d_dates
