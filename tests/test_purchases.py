@@ -211,3 +211,16 @@ def test_only_items_with_returns_are_matched(spark, monkeypatch):
     monkeypatch.setattr(returns, "over_earlier_rows", lambda df, *rest: summed.append(df) or plain(df, *rest))
     assert [(r.sale_invoice_no, r.units) for r in returns.match_returns(lines).collect()] == [("1", 2)]
     assert {(r.customer_id, r.stock_code) for r in summed[0].collect()} == {(1, "M1")}
+
+
+def test_sales_without_returns_are_never_stored(spark, monkeypatch):
+    # Made-up lines: the mug comes back, the lamp does not.
+    lines = returns.sold_and_returned(raw_frame(spark, [
+        ("S", "1", "M1", "MUG", "3", "2025-01-01 10:00:00", "2.5", "1", "UK"),
+        ("S", "1", "L1", "LAMP", "1", "2025-01-01 10:00:00", "10", "1", "UK"),
+        ("S", "C2", "M1", "MUG", "-2", "2025-01-03 10:00:00", "2.5", "1", "UK"),
+    ]))
+    stored, plain = [], returns.materialize
+    monkeypatch.setattr(returns, "materialize", lambda df: stored.append(df) or plain(df))
+    assert returns.match_returns(lines).count() == 1
+    assert {r.stock_code for df in stored for r in df.collect()} == {"M1"}

@@ -385,7 +385,8 @@ def product_first_sale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def returns_to_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return returns.returns_to_sales(returns.match_returns(returns.sold_and_returned(invoice_rows(spark, folder))))
+    lines = materialize(returns.sold_and_returned(invoice_rows(spark, folder)))
+    return returns.returns_to_sales(returns.match_returns(lines))
 
 
 def monthly_net_revenue(spark: SparkSession, folder: str) -> DataFrame:

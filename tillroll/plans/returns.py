@@ -35,6 +35,8 @@ def sold_and_returned(raw: DataFrame) -> DataFrame:
 def match_returns(lines: DataFrame) -> DataFrame:
     """Which units each return takes back, from lines as :func:`sold_and_returned` gives them.
 
+    ``lines`` is read twice, so it should be a stored table.
+
     A return takes back the oldest units of its customer and product that were sold at
     or before its time and are not taken back yet. Rows: customer_id, stock_code,
     return_invoice_no, return_ts, units, and sale_invoice_no, sale_ts, unit_price of the
@@ -44,13 +46,14 @@ def match_returns(lines: DataFrame) -> DataFrame:
     sale_price = F.when(F.col("quantity") > 0, F.col("unit_price")).alias("unit_price")
     # Sales come before returns of the same time.
     late = (F.col("quantity") < 0).alias("late")
-    events = materialize(
-        lines.where("quantity <> 0").groupBy(*ITEM, "invoice_ts", "invoice_no", sale_price, late)
+    # Sales of what a customer never returned take no part, so they are left out before anything is grouped or stored.
+    returned = lines.where("quantity < 0").select(*ITEM).distinct()
+    events = (
+        lines.where("quantity <> 0").join(returned, ITEM, "left_semi")
+        .groupBy(*ITEM, "invoice_ts", "invoice_no", sale_price, late)
         .agg(F.sum(F.greatest(units, F.lit(0))).alias("sold"), F.sum(F.greatest(-units, F.lit(0))).alias("returned"))
+        .withColumn("month", F.trunc(F.col("invoice_ts").cast("date"), "month"))
     )
-    # Sales of what a customer never returned take no part.
-    returned = events.where("late").select(*ITEM).distinct()
-    events = events.join(returned, ITEM, "left_semi").withColumn("month", F.trunc(F.col("invoice_ts").cast("date"), "month"))
     order = ["invoice_ts", "late", "invoice_no", "unit_price"]
     summed = over_earlier_rows(
         materialize(events), ITEM, "month", order,
