@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import LOADED_AT
 from tillroll import jobs, schemas
+from tillroll.functions.parsing import parse_timestamp
 from tillroll.operators import profile, quality
-from tillroll.plans import marts
+from tillroll.plans import marts, ods
 from tillroll.plans.staging import staging_clean
 from tillroll.plans.warehouse import Warehouse
 
@@ -81,3 +84,8 @@ def test_foreign_keys_are_checked_in_generated_code(spark):
     report = quality.check_foreign_keys(child, "child", keys)
     assert {(r.constraint_name, r.violations) for r in report.collect()} == {("k", 1), ("k,c", 1)}
     assert "lambda" not in _plan(report)
+
+
+def test_product_sales_need_no_numbered_lines(spark, data_dir, monkeypatch):
+    monkeypatch.delattr(ods, "invoice_lines")
+    assert jobs.product_monthly_sales(spark, f"{data_dir}/sf0.001").count() > 0

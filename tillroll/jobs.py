@@ -211,7 +211,7 @@ def top_products_per_month(spark: SparkSession, folder: str, k: int = 5) -> Data
 
 def product_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark, folder)
-    return metrics.product_monthly_sales(wh.fact(), wh.dates(), wh.marts["d_products"])
+    return metrics.product_monthly_sales(marts.sales(wh.staging, wh.invoices), wh.dates(), wh.marts["d_products"])
 
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:

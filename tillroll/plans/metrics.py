@@ -36,14 +36,17 @@ def customer_months(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return activity.withColumn("first_month", first)
 
 
+def _product(fact: DataFrame) -> str:
+    return "product_id" if "product_id" in fact.columns else "stock_code"
+
+
 def invoice_level(fact: DataFrame) -> DataFrame:
     """Per invoice: header customer and date key, line count, distinct products, units, amount."""
-    product = "product_id" if "product_id" in fact.columns else "stock_code"
     return fact.groupBy("invoice_no").agg(
         F.min("customer_id").alias("customer_id"),
         F.min("date_id").alias("date_id"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(product).alias("distinct_products"),
+        F.count_distinct(_product(fact)).alias("distinct_products"),
         F.sum("quantity").alias("units"),
         F.sum("revenue").alias("amount"),
     )
@@ -303,20 +306,24 @@ def top_products_per_month(fact: DataFrame, dates: DataFrame, d_products: DataFr
 
 
 def product_monthly_sales(fact: DataFrame, dates: DataFrame, d_products: DataFrame) -> DataFrame:
-    """Units, revenue and distinct invoices per product and month."""
+    """Units, revenue and distinct invoices per product and month.
+
+    ``fact`` may be the fact or sales, which name products by their stock code.
+    """
+    product = _product(fact)
     per_invoice = (
         dated_facts(fact, dates)
-        .groupBy("product_id", *_ym(), "invoice_no")
+        .groupBy(product, *_ym(), "invoice_no")
         .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"))
     )
     return (
-        per_invoice.groupBy("product_id", "year", "month")
+        per_invoice.groupBy(product, "year", "month")
         .agg(
             F.sum("units").cast("bigint").alias("units"),
             F.sum("revenue").cast(schemas.MONEY_SUM).alias("revenue"),
             F.count(F.lit(1)).cast("bigint").alias("invoices"),
         )
-        .join(d_products.select("product_id", "stock_code"), "product_id", "inner")
+        .join(d_products.select("product_id", "stock_code"), product, "inner")
         .select("product_id", "stock_code", "year", "month", "units", "revenue", "invoices")
     )
 
