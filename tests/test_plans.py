@@ -86,6 +86,13 @@ def test_foreign_keys_are_checked_in_generated_code(spark):
     assert "lambda" not in _plan(report)
 
 
+def test_a_single_reader_of_the_fact_stores_no_lines(golden):
+    stored = []
+    wh = Warehouse(golden, LOADED_AT, sink=lambda layer, name, df: stored.append(name) or df)
+    assert wh.fact().count() > 0
+    assert "invoice_lines" not in stored
+
+
 def test_product_sales_need_no_numbered_lines(spark, data_dir, monkeypatch):
     monkeypatch.delattr(ods, "invoice_lines")
     assert jobs.product_monthly_sales(spark, f"{data_dir}/sf0.001").count() > 0
