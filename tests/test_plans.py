@@ -96,3 +96,10 @@ def test_a_single_reader_of_the_fact_stores_no_lines(golden):
 def test_product_sales_need_no_numbered_lines(spark, data_dir, monkeypatch):
     monkeypatch.delattr(ods, "invoice_lines")
     assert jobs.product_monthly_sales(spark, f"{data_dir}/sf0.001").count() > 0
+
+
+def test_invoice_times_are_read_in_one_step(spark):
+    times = spark.createDataFrame([("2024-02-29 10:05",), ("2024-02-30 10:05",), ("2024-02-29 10:05:60",)], "t string")
+    read = times.select(parse_timestamp(F.col("t")).alias("ts"))
+    assert [r.ts for r in read.collect()] == [dt.datetime(2024, 2, 29, 10, 5), None, None]
+    assert "substring" not in _plan(read)
